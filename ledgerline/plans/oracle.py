@@ -1,0 +1,4 @@
+"""SQL statements (DuckDB dialect) that state what some jobs return, over
+the input tables registered as views under their own names."""
+
+ORACLE_SQL: dict[str, str] = {}
