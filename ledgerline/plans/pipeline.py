@@ -250,19 +250,25 @@ def audit_step(facts: DataFrame, raise_on_failure: bool = False) -> dict:
 
 # ---------------------------------------------------------------- daily runs
 
-RUN_UNITS = {
-    "file": F.col("arquivo"),
-    "day": F.regexp_extract("arquivo", r"_([0-9]{8})_", 1),
-    "month": F.regexp_extract("arquivo", r"_([0-9]{6})[0-9]{2}_", 1),
-    "year": F.regexp_extract("arquivo", r"_([0-9]{4})[0-9]{4}_", 1),
+# Export-name patterns that group files into runs (file, day, month, year).
+RUN_UNIT_PATTERNS = {
+    "file": r"^(.*)$",
+    "day": r"_([0-9]{8})_",
+    "month": r"_([0-9]{6})[0-9]{2}_",
+    "year": r"_([0-9]{4})[0-9]{4}_",
 }
 
 
+def run_key(unit: str) -> F.Column:
+    """Run key of an export file for a run ``unit``."""
+    return F.regexp_extract("arquivo", RUN_UNIT_PATTERNS[unit], 1)
+
+
 def planned_runs(ctx: RunContext, unit: str = "month") -> list[str]:
     """Run keys in ascending order: each run takes the export files of one
     ``unit`` (file, day, month or year). Only one row per run key reaches
     the driver."""
-    keys = ctx.sales_lines.select(RUN_UNITS[unit].alias("run")).distinct().orderBy("run")
+    keys = ctx.sales_lines.select(run_key(unit).alias("run")).distinct().orderBy("run")
     return [r["run"] for r in keys.collect()]
 
 
@@ -296,7 +302,7 @@ def run_daily_batches(ctx: RunContext, unit: str = "month", stop_after: int | No
     for i, run in enumerate(runs):
         if stop_after is not None and i >= stop_after:
             break
-        files = todo.sales_lines.select("arquivo").distinct().filter(RUN_UNITS[unit] == F.lit(run))
+        files = todo.sales_lines.select("arquivo").distinct().filter(run_key(unit) == F.lit(run))
         run_ctx = ctx.for_files(files)
         extract = extract_sources(run_ctx, stage_engagement=stage_engagement)
         stage_engagement = False

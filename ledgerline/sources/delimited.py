@@ -23,6 +23,8 @@ EXPORT_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -95,7 +97,7 @@ def write_delimited_exports(df: DataFrame, path: str, columns: list[str] | None
         .select("arquivo", *columns)
         .write.mode("errorifexists")
         .partitionBy("arquivo")
-        .options(header="true", sep=";", encoding="ISO-8859-1", quote='"', escape='"', emptyValue="")
+        .options(**{k: v for k, v in EXPORT_OPTIONS.items() if k != "multiLine"}, emptyValue="")
         .csv(path)
     )
 

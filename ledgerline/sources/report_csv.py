@@ -22,6 +22,10 @@ REPORT_OPTIONS = {
     "escape": '"',
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    # Keep leading and trailing blanks of text as they are (the writer
+    # trims them by default).
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 _UTC_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
