@@ -68,7 +68,12 @@ def ascii_digits(c: ColumnOrName) -> Column:
 def standardize_cpf(c: ColumnOrName) -> Column:
     """Taxpayer id as ddd.ddd.ddd-dd: 10 digits get one leading zero, 11 are
     formatted, any other count is null. Check digits are not verified."""
-    d = ascii_digits(c)
+    return cpf_from_digits(ascii_digits(c))
+
+
+def cpf_from_digits(d: ColumnOrName) -> Column:
+    """``standardize_cpf`` of a text already reduced to its digits."""
+    d = _col(d)
     return F.when(
         F.length(d).isin(10, 11),
         F.regexp_replace(F.lpad(d, 11, "0"), r"^(\d{3})(\d{3})(\d{3})(\d{2})$", "$1.$2.$3-$4"),
@@ -88,24 +93,59 @@ def mask_cpf(c: ColumnOrName) -> Column:
 def standardize_cep(c: ColumnOrName) -> Column:
     """Postal code as eight digits: left-pad with zeros and keep the last
     eight; no digit at all gives null."""
-    d = ascii_digits(c)
+    return cep_from_digits(ascii_digits(c))
+
+
+def cep_from_digits(d: ColumnOrName) -> Column:
+    """``standardize_cep`` of a text already reduced to its digits."""
+    d = _col(d)
     return F.when(d != "", F.substring(F.concat(F.lit("00000000"), d), -8, 8))
 
 
+def date_text(c: ColumnOrName) -> Column:
+    """Sale-date text with blanks trimmed and a trailing time of day removed."""
+    return F.regexp_replace(trim_blanks(c), _TRAILING_TIME, "")
+
+
+# The accepted layouts fall into three shapes that cannot overlap; the same
+# separator must be used twice. Day-first text with '/' that is not a real
+# date is tried month-first (the last layout).
+_YEAR_FIRST = r"^([0-9]{4})([-/])([0-9]{1,2})\2([0-9]{1,2})$"
+_DAY_FIRST = r"^([0-9]{1,2})([-/.])([0-9]{1,2})\2([0-9]{4})$"
+_COMPACT = r"^[0-9]{8}$"
+
+
+def _calendar_date(y: Column, m: Column, d: Column) -> Column:
+    return F.try_to_date(F.concat_ws("-", y, F.lpad(m, 2, "0"), F.lpad(d, 2, "0")), "yyyy-MM-dd")
+
+
+def date_from_text(t: ColumnOrName) -> Column:
+    """Date of a text from ``date_text`` in the accepted layouts, tried in
+    the order of ``DATE_LAYOUTS``; null when none gives a calendar date.
+    Pass a column (not an expression) so the text is computed once."""
+    t = _col(t)
+
+    def part(pattern: str, k: int) -> Column:
+        return F.regexp_extract(t, pattern, k)
+
+    year_first = _calendar_date(part(_YEAR_FIRST, 1), part(_YEAR_FIRST, 3), part(_YEAR_FIRST, 4))
+    first, second, year = part(_DAY_FIRST, 1), part(_DAY_FIRST, 3), part(_DAY_FIRST, 4)
+    day_first = F.coalesce(
+        _calendar_date(year, second, first),
+        F.when(part(_DAY_FIRST, 2) == "/", _calendar_date(year, first, second)),
+    )
+    compact = _calendar_date(F.substring(t, 1, 4), F.substring(t, 5, 2), F.substring(t, 7, 2))
+    return F.coalesce(
+        F.when(t.rlike(_YEAR_FIRST), year_first),
+        F.when(t.rlike(_DAY_FIRST), day_first),
+        F.when(t.rlike(_COMPACT), compact),
+    )
+
+
 def standardize_date(c: ColumnOrName) -> Column:
     """Parse a sale date in any accepted layout (see ``DATE_LAYOUTS``) after
     trimming blanks and dropping a trailing time of day; null otherwise."""
-    text = F.regexp_replace(trim_blanks(c), _TRAILING_TIME, "")
-    candidates = []
-    for pattern, (y, m, d) in DATE_LAYOUTS:
-        iso = F.concat_ws(
-            "-",
-            F.regexp_extract(text, pattern, y),
-            F.lpad(F.regexp_extract(text, pattern, m), 2, "0"),
-            F.lpad(F.regexp_extract(text, pattern, d), 2, "0"),
-        )
-        candidates.append(F.when(text.rlike(pattern), F.try_to_date(iso, "yyyy-MM-dd")))
-    return F.coalesce(*candidates)
+    return date_from_text(date_text(c))
 
 
 def month_key(c: ColumnOrName) -> Column:
@@ -131,14 +171,26 @@ def _round_decimal_text(text: Column, precision: int, scale: int) -> Column:
     return F.round(exact, scale).cast(f"decimal({precision},{scale})")
 
 
+def amount_text(c: ColumnOrName) -> Column:
+    """Amount text with every 'R$' and all white space removed and, when a
+    comma remains, dots (thousands marks) removed and the comma made the
+    decimal point."""
+    t = F.regexp_replace(_col(c), r"(?U)R\$|\s", "")
+    return F.when(t.contains(","), F.translate(F.regexp_replace(t, r"\.", ""), ",", ".")).otherwise(t)
+
+
+def amount_from_text(t: ColumnOrName) -> Column:
+    """decimal(12,2) of a text from ``amount_text``; null unless it is a
+    plain decimal number. Rounds half away from zero."""
+    return _round_decimal_text(_col(t), 12, 2)
+
+
 def standardize_amount(c: ColumnOrName) -> Column:
     """Brazilian-real amount to decimal(12,2). Removes every 'R$' and all
     white space; when a comma remains, dots are thousands marks and the comma
     is the decimal mark. Anything that is then not a plain decimal number is
     null. Rounds half away from zero."""
-    t = F.regexp_replace(_col(c), r"(?U)R\$|\s", "")
-    t = F.when(t.contains(","), F.translate(F.regexp_replace(t, r"\.", ""), ",", ".")).otherwise(t)
-    return _round_decimal_text(t, 12, 2)
+    return amount_from_text(amount_text(c))
 
 
 def coerce_metric(c: ColumnOrName, precision: int, scale: int = 2) -> Column:

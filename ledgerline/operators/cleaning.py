@@ -90,18 +90,34 @@ def standardize_sales(lines: DataFrame) -> DataFrame:
     df = add_optional_columns(df, {"nome_aluno": "string"})
     if MALFORMED not in df.columns:
         df = df.withColumn(MALFORMED, F.lit(False))
-    std = df.select(
+    # Two projections: the intermediate texts are computed once per line
+    # and then parsed (Spark keeps an expensive expression that is used
+    # several times in its own projection instead of repeating it).
+    texts = df.select(
         "arquivo",
         "linha",
         "id_transacao",
         "cpf_aluno",
-        S.standardize_cpf("cpf_aluno").alias("cpf_padronizado"),
         "nome_aluno",
-        S.standardize_date("data_transacao").alias("data_transacao"),
-        S.standardize_amount("valor").alias("valor"),
-        F.col("curso"),
-        S.standardize_cep("cep_cobranca").alias("cep_cobranca"),
+        "curso",
+        S.ascii_digits("cpf_aluno").alias("_cpf_digits"),
+        S.date_text("data_transacao").alias("_date_text"),
+        S.amount_text("valor").alias("_amount_text"),
+        S.ascii_digits("cep_cobranca").alias("_cep_digits"),
         F.col(MALFORMED).alias("malformada"),
+    )
+    std = texts.select(
+        "arquivo",
+        "linha",
+        "id_transacao",
+        "cpf_aluno",
+        S.cpf_from_digits("_cpf_digits").alias("cpf_padronizado"),
+        "nome_aluno",
+        S.date_from_text("_date_text").alias("data_transacao"),
+        S.amount_from_text("_amount_text").alias("valor"),
+        "curso",
+        S.cep_from_digits("_cep_digits").alias("cep_cobranca"),
+        "malformada",
     ).withColumn("mes_referencia", S.month_key("data_transacao"))
     return std.withColumns(
         {

@@ -22,16 +22,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer input splits than the
+    default parallelism (a few large files with one row group each), so the
+    per-row text work that follows is not done by a handful of tasks. A
+    scan of many files is left as it is: no extra shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw sales lines (``transacoes``): file name, line number and the
     content columns as text."""
-    return read_table(spark, data_dir, "transacoes")
+    return spread(read_table(spark, data_dir, "transacoes"))
 
 
 def read_engagement_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw engagement records (``engajamento``): file, stream position and
     the JSON object text."""
-    return read_table(spark, data_dir, "engajamento").select("arquivo", "seq", "registro")
+    return spread(read_table(spark, data_dir, "engajamento").select("arquivo", "seq", "registro"))
 
 
 def read_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
