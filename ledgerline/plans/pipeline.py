@@ -40,31 +40,39 @@ class ExtractResult:
     engagement: DataFrame
 
 
-def check_sources(ctx: RunContext) -> None:
+def check_sources(ctx: RunContext, engagement: bool = True) -> None:
     """Fail with the sorted missing names before any other work: the sales
-    columns (after alias renaming) and the engagement members carried by at
-    least one valid record."""
+    columns (after alias renaming) and, when ``engagement``, the members
+    carried by at least one valid engagement record (one aggregate)."""
     columns = C.rename_aliases(ctx.sales_lines.limit(0)).columns
     C.require_columns(columns, ["id_transacao", "cpf_aluno", "data_transacao", "valor", "curso", "cep_cobranca"], "transacoes")
-    present = C.engagement_members_present(ctx.engagement_records, ["cpf_aluno", "mes_referencia"])
-    C.require_columns([k for k, v in present.items() if v], ["cpf_aluno", "mes_referencia"], "engajamento")
+    if engagement:
+        present = C.engagement_members_present(ctx.engagement_records, ["cpf_aluno", "mes_referencia"])
+        C.require_columns([k for k, v in present.items() if v], ["cpf_aluno", "mes_referencia"], "engajamento")
 
 
 def extract_sources(ctx: RunContext, stage_engagement: bool = True) -> ExtractResult:
     """Read both sources, clean them, write the stage tables (without names
     or raw CPFs) and count what each holds.
 
-    Unusable lines reject their whole export file; the rejected files are
-    counted and logged, and the others go on."""
-    check_sources(ctx)
-    check = C.check_sales(ctx.standardized_sales)
+    The sales lines are standardized once and written with their defect
+    flags; the rejected-file check and the clean stage both read that table,
+    so the text parsing is not repeated. Unusable lines reject their whole
+    export file; rejected files are counted and logged, the others go on."""
+    eng_store = ctx.store("stage_engajamento")
+    stage_engagement = stage_engagement or not eng_store.exists()
+    check_sources(ctx, engagement=stage_engagement)
+    std_store = ctx.store("stage_padronizadas")
+    std_store.publish(ctx.standardized_sales.drop("nome_aluno", "cpf_aluno"))
+    standardized = std_store.read()
+    check = C.check_sales(standardized)
     if check.invalid_lines:
         log.warning("%d unusable lines reject %d export files", check.invalid_lines, check.rejected_files)
     sales_store = ctx.store("stage_transacoes")
-    sales_store.publish(ctx.clean_sales.select(*STAGE_SALES_COLUMNS))
+    bad_files = standardized.filter("invalida").select("arquivo").distinct()
+    sales_store.publish(standardized.join(bad_files, "arquivo", "left_anti").select(*STAGE_SALES_COLUMNS))
     sales = sales_store.read()
-    eng_store = ctx.store("stage_engajamento")
-    if stage_engagement or not eng_store.exists():
+    if stage_engagement:
         eng_store.publish(ctx.clean_engagement)
     engagement = eng_store.read()
     return ExtractResult(sales.count(), engagement.count(), check.rejected_files, check.invalid_lines, sales, engagement)
