@@ -22,7 +22,6 @@ def spark():
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
         folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
         session.sparkContext.setCheckpointDir(folder)
-        session.conf.set("spark.checkpoint.dir", session.sparkContext.getCheckpointDir())
     yield session
 
 
