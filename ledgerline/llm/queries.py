@@ -13,13 +13,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm import decontamination as D
 from ledgerline.llm import licenses as L
+from ledgerline.llm import near_duplicates as N
 from ledgerline.llm import personal_data as P
+from ledgerline.llm import pieces
 from ledgerline.llm import quality as Q
 from ledgerline.llm import secrets as S
 from ledgerline.llm import spans
 from ledgerline.llm import token_files as T
 from ledgerline.llm import toxicity as X
+from ledgerline.llm import vector_join as V
 from ledgerline.session import new_run_folder
 
 END_OF_DOCUMENT = 2
@@ -52,6 +56,34 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return Q.score_quality(docs, Q.fit_quality(docs, _table(spark, folder, "labels")))
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in documents."""
+    return D.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Piece ids of every document, and whether they decode to its text."""
+    return encode_and_decode(_table(spark, folder, "documents"))
+
+
+def encode_and_decode(docs: DataFrame) -> DataFrame:
+    path = _tokenizer("piece_bpe_32k.model")
+    ids = docs.select("doc_id", "text", pieces.encoded(F.col("text"), path).alias("ids"))
+    return ids.select("doc_id", "ids", pieces.decoded(F.col("ids"), path).eqNullSafe(F.col("text")).alias("exact"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and connected groups of similar vectors."""
+    found = V.link_similar_vectors(_table(spark, folder, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near duplicates of every document."""
+    found = N.group_near_duplicates(_table(spark, folder, "documents"))
+    return found.withColumn("kept", F.col("doc_id") == F.col("class_id"))
+
+
 def secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in every document."""
     return _span_digest(S.find_secrets(_table(spark, folder, "documents")), "secrets", S.BASE_KINDS)

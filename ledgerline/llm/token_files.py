@@ -31,10 +31,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.words import WordCache
 from ledgerline.llm.work import mounted
 
 NO_ID = -(1 << 63)
-MAX_CACHED_WORDS = 400_000
 READ_IDS = 4_000_000
 
 
@@ -46,13 +46,13 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b if b in printable else next(free)) for b in range(256)}
 
 
-class WordEncoder(dict):
+class WordEncoder(WordCache):
     """Encodes texts with a byte-level tokenizer that lowers them and drops
-    white space. It works word by word and keeps each word's packed ids as its
-    own entries, so that frequent words are encoded once. Words not met for a
-    while are dropped."""
+    white space. It works word by word, so that frequent words are encoded
+    once."""
 
     def __init__(self, path: str) -> None:
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -61,9 +61,8 @@ class WordEncoder(dict):
         self.kind = id_type(self.tokenizer.get_vocab_size())
         self.code = {2: "H", 4: "I"}[self.kind.itemsize]
         self.letters = _byte_letters()
-        self.older: dict[str, bytes] = {}
 
-    def _encode(self, word: str) -> bytes:
+    def make(self, word: str) -> bytes:
         if word.isalpha() and (word.isascii() or unicodedata.is_normalized("NFC", word)) and word == word.lower():
             # One run of letters: nothing to split or normalise.
             letters = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
@@ -76,16 +75,9 @@ class WordEncoder(dict):
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}{self.code}", *ids)
 
-    def __missing__(self, word: str) -> bytes:
-        found = self.older.get(word)
-        self[word] = found = self._encode(word) if found is None else found
-        return found
-
     def encode(self, text: str | None) -> bytes:
         """The text's ids in the file format."""
-        if len(self) > MAX_CACHED_WORDS:
-            self.older = dict(self)
-            self.clear()
+        self.renew()
         text = (text or "").replace("\n", " ")
         # The tokenizer lowers texts itself. Doing so here lets words share an
         # entry, but special tokens and the Greek sigma depend on their case.
