@@ -7,10 +7,11 @@ columns of ``documents``. Tables of the folder such as ``labels`` and
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.llm import decontamination, near_duplicates, personal_data, quality
-from ledgerline.llm.queries import encode_and_decode
+from ledgerline.llm import decontamination, near_duplicates, personal_data, pieces, quality
 from ledgerline.llm.work import kept
 
 
@@ -37,7 +38,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Turn the texts into piece ids."""
-    return encode_and_decode(docs)
+    return pieces.encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
 
 STAGES = [

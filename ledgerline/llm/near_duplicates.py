@@ -36,6 +36,7 @@ from ledgerline.llm.work import kept
 SIMILARITY = 0.8
 # At a similarity of 0.8, all but one pair in 20,000 agree in some band.
 BANDS, ROWS = 25, 5
+FIRST_BANDS = 4
 BLOCK_TEXTS = 128
 _U64 = np.uint64
 _STEP = _U64(0xD1342543DE82EF95)
@@ -157,24 +158,41 @@ def _text_key(docs: DataFrame) -> F.Column:
     return F.unhex(F.md5(F.coalesce(docs["text"], F.lit("")).cast("binary")))
 
 
+def _compare(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) that connect the similar texts of each bucket, given its
+    members and the components they are known to be in."""
+    several = F.min("component") != F.max("component")
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("least"), F.bit_xor(F.xxhash64("node")).alias("all"), several.alias("open"))
+    # Buckets with the same members are compared once.
+    buckets = buckets.where("open").groupBy("n", "least", "all").agg(F.min("bucket").alias("bucket"))
+    buckets = buckets.select("bucket", F.ceil(F.col("n") / BLOCK_TEXTS).cast("int").alias("blocks"))
+    placed = members.join(buckets, "bucket").withColumn("own", F.pmod(F.xxhash64("node", F.lit(1)), F.col("blocks")).cast("int"))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    placed = placed.select("node", "bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    groups = placed.join(texts, "node").select("bucket", "i", "j", "node", "text")
+    groups = groups.repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j", "node")
+    return kept(groups.mapInPandas(_links, "a binary, b binary"), "links")
+
+
 def _classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The documents as (doc_id, node), and the different texts as (node,
     class_id, kept_node), where a node is the digest of a text."""
     keys = F.pandas_udf(lambda texts: pd.Series(band_keys(list(texts))), "array<long>")
     keyed = kept(docs.select("doc_id", _text_key(docs).alias("node"), keys(F.coalesce("text", F.lit(""))).alias("bands")), "signatures")
     nodes = keyed.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
-    members = nodes.select("node", F.explode("bands").alias("bucket"))
-    # Buckets with the same members are compared once.
-    buckets = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("least"), F.bit_xor(F.xxhash64("node")).alias("all")).where("n > 1")
-    buckets = buckets.groupBy("n", "least", "all").agg(F.min("bucket").alias("bucket")).select("bucket", F.ceil(F.col("n") / BLOCK_TEXTS).cast("int").alias("blocks"))
-    placed = members.join(buckets, "bucket").withColumn("own", F.pmod(F.xxhash64("node", F.lit(1)), F.col("blocks")).cast("int"))
-    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    placed = placed.select("node", "bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    placed = kept(placed, "candidates")
-    texts = docs.select(_text_key(docs).alias("node"), "text", "doc_id").join(placed.select("node").distinct(), "node", "left_semi")
-    texts = texts.groupBy("node").agg(F.first("text").alias("text"))
-    groups = placed.join(texts, "node").repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j", "node")
-    reached = components(groups.select("bucket", "i", "j", "node", "text").mapInPandas(_links, "a binary, b binary"))
+    members = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = kept(members.join(shared.select("bucket"), "bucket"), "members")
+    # Different texts with the same digest don't occur; any one will do.
+    texts = docs.select(_text_key(docs).alias("node"), "text").join(members.select("node").distinct(), "node", "left_semi")
+    texts = kept(texts.groupBy("node").agg(F.first("text").alias("text")), "texts")
+    links = _compare(members.where(F.col("band") < FIRST_BANDS).select("bucket", "node", F.col("node").alias("component")), texts)
+    # Most groups are connected by now. What is left to compare are buckets of
+    # the other bands whose texts aren't.
+    reached = components(links)
+    rest = members.where(F.col("band") >= FIRST_BANDS).join(reached, "node", "left")
+    more = _compare(rest.select("bucket", "node", F.coalesce("component", "node").alias("component")), texts)
+    reached = components(more.union(reached.select(F.col("node").alias("a"), F.col("component").alias("b"))))
     classes = nodes.select("node", "doc_id").join(reached, "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("component"))
     first = classes.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "node")).alias("first"))
     classes = classes.join(first, "component").select("node", F.col("first.doc_id").alias("class_id"), F.col("first.node").alias("kept_node"))

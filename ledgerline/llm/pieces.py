@@ -19,9 +19,10 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.text import slices
 from ledgerline.llm.words import WordCache
 
 SPACE = "▁"
@@ -143,9 +144,21 @@ def codec(path: str) -> PieceCodec:
     return _codecs[path]
 
 
-def encoded(text: Column, path: str) -> Column:
-    """A text column as arrays of piece ids."""
-    return F.pandas_udf(lambda texts: pd.Series([codec(path).encode(t) for t in texts], dtype=object), "array<int>")(text)
+def encode_texts(docs: DataFrame, path: str) -> DataFrame:
+    """Per row: doc_id, ids (the text's pieces) and exact (whether they decode
+    to the same text)."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pieces = codec(path)
+        for batch in batches:
+            texts = [t if isinstance(t, str) else None for t in batch["text"]]
+            for a, b in slices(texts):
+                ids = [pieces.encode(t) for t in texts[a:b]]
+                exact = [pieces.decode(None if i is None else i.tolist()) == t for i, t in zip(ids, texts[a:b])]
+                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[a:b].array, "ids": pd.Series(ids, dtype=object), "exact": exact})
+
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>, exact boolean"
+    return docs.select("doc_id", "text").mapInPandas(run, schema)
 
 
 def decoded(ids: Column, path: str) -> Column:

@@ -63,13 +63,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of every document, and whether they decode to its text."""
-    return encode_and_decode(_table(spark, folder, "documents"))
-
-
-def encode_and_decode(docs: DataFrame) -> DataFrame:
-    path = _tokenizer("piece_bpe_32k.model")
-    ids = docs.select("doc_id", "text", pieces.encoded(F.col("text"), path).alias("ids"))
-    return ids.select("doc_id", "ids", pieces.decoded(F.col("ids"), path).eqNullSafe(F.col("text")).alias("exact"))
+    return pieces.encode_texts(_table(spark, folder, "documents"), _tokenizer("piece_bpe_32k.model"))
 
 
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:

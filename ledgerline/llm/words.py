@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-MAX_WORDS = 400_000
+MAX_WORDS = 200_000
 LONGEST = 64
 
 
