@@ -37,7 +37,7 @@ SIMILARITY = 0.8
 # At a similarity of 0.8, all but one pair in 20,000 agree in some band.
 BANDS, ROWS = 25, 5
 FIRST_BANDS = 4
-BLOCK_TEXTS = 128
+BLOCK_TEXTS = 512
 _U64 = np.uint64
 _STEP = _U64(0xD1342543DE82EF95)
 
