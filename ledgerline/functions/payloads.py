@@ -42,12 +42,16 @@ def _non_empty(c: Column) -> Column:
 def address_fields(body: ColumnOrName) -> Column:
     """Struct (cidade, uf, bairro) of an address-service answer: the English
     member when it is a non-empty string, else the Portuguese one, else null."""
-    names = ["city", "state", "neighborhood", "cidade", "uf", "bairro"]
-    parsed = F.from_json(_col(body), "struct<" + ",".join(f"{n}:string" for n in names) + ">")
+    parsed = F.try_parse_json(_col(body))
+
+    def text(name: str) -> Column:
+        member = F.try_variant_get(parsed, f"$.{name}", "variant")
+        return F.when(F.schema_of_variant(member) == "STRING", _non_empty(F.try_variant_get(parsed, f"$.{name}", "string")))
+
     return F.struct(
-        F.coalesce(_non_empty(parsed["city"]), _non_empty(parsed["cidade"])).alias("cidade"),
-        F.coalesce(_non_empty(parsed["state"]), _non_empty(parsed["uf"])).alias("uf"),
-        F.coalesce(_non_empty(parsed["neighborhood"]), _non_empty(parsed["bairro"])).alias("bairro"),
+        F.coalesce(text("city"), text("cidade")).alias("cidade"),
+        F.coalesce(text("state"), text("uf")).alias("uf"),
+        F.coalesce(text("neighborhood"), text("bairro")).alias("bairro"),
     )
 
 

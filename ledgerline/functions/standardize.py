@@ -164,11 +164,9 @@ def truncate_month(c: ColumnOrName) -> Column:
 
 
 def _round_decimal_text(text: Column, precision: int, scale: int) -> Column:
-    """Exact decimal value of a number text rounded half away from zero to
-    ``scale`` places and cast to decimal(precision, scale); a value that does
-    not fit fails the query (ANSI cast)."""
-    exact = F.when(text.rlike(DECIMAL_TEXT), text.try_cast("decimal(38,18)"))
-    return F.round(exact, scale).cast(f"decimal({precision},{scale})")
+    """Decimal value of a number text, rounded once, half away from zero, to
+    ``scale`` places; a value that does not fit fails the query (ANSI cast)."""
+    return F.when(text.rlike(DECIMAL_TEXT), text).cast(f"decimal({precision},{scale})")
 
 
 def amount_text(c: ColumnOrName) -> Column:

@@ -159,6 +159,19 @@ def rejected_files(standardized: DataFrame) -> DataFrame:
     )
 
 
+def rejections_by_month(standardized: DataFrame) -> DataFrame:
+    """Per export month in the files' names: files, those with unusable lines,
+    and these lines. Files named otherwise share a row with a null month."""
+    files = standardized.groupBy("arquivo").agg(F.count_if("invalida").alias("_bad"))
+    name = r"^transacoes_([0-9]{4})([0-9]{2})[0-9]{2}_[0-9]{2}\.csv$"
+    month = F.when(F.col("arquivo").rlike(name), F.regexp_replace("arquivo", name, "$1-$2"))
+    return files.groupBy(month.alias("mes_exportacao")).agg(
+        F.count("*").alias("arquivos"),
+        F.count_if(F.col("_bad") > 0).alias("arquivos_rejeitados"),
+        F.sum("_bad").alias("linhas_invalidas"),
+    )
+
+
 def accepted_lines(standardized: DataFrame) -> DataFrame:
     """Lines of export files without any unusable line.
 

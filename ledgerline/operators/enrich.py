@@ -9,21 +9,6 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import standardize as S
 
-# A lookup side is broadcast only when a count shows it has at most this
-# many rows; beyond it the join is a shuffled join (with adaptive skew
-# splitting of hot keys on the sales side).
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def join_checked(left: DataFrame, right: DataFrame, on: list[str], how: str = "left", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join ``right`` to ``left``, broadcasting ``right`` only after counting
-    it (one cheap action over a lookup) and finding at most ``max_rows``
-    rows; otherwise a regular join that adaptive execution plans from
-    runtime sizes."""
-    if right.count() <= max_rows:
-        return left.join(F.broadcast(right), on, how)
-    return left.join(right, on, how)
-
 
 def engagement_metrics(clean_engagement: DataFrame) -> DataFrame:
     """The two join keys and two metrics of the clean engagement."""
@@ -40,10 +25,11 @@ def join_engagement(sales: DataFrame, clean_engagement: DataFrame) -> DataFrame:
     return sales.join(engagement_metrics(clean_engagement), ["cpf_padronizado", "mes_referencia"], "left")
 
 
-def join_address(sales: DataFrame, address_lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Add cidade, uf, bairro by exact postal code; unknown gives nulls."""
+def join_address(sales: DataFrame, address_lookup: DataFrame) -> DataFrame:
+    """Add cidade, uf, bairro by exact postal code; unknown gives nulls.
+    Adaptive execution broadcasts the lookup if its measured size is small."""
     lookup = address_lookup.select(F.col("cep").alias("cep_cobranca"), "cidade", "uf", "bairro")
-    return join_checked(sales, lookup, ["cep_cobranca"], "left", max_rows)
+    return sales.join(lookup, "cep_cobranca", "left")
 
 
 def holiday_dates(holiday_lookup: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from ledgerline.session import new_run_folder
 from ledgerline.schemas import MASKED_CPF_PATTERN
 
 
@@ -128,24 +129,22 @@ def with_positions(df: DataFrame, order: str, name: str = "posicao") -> DataFram
     1-based position without gaps; equal values in any order.
 
     The position is computed without moving all rows to one task: rows are
-    range-partitioned and sorted, each partition is counted, and a row's
-    position is its rank within its partition plus the rows of the
-    partitions before it (a running sum over one row per partition)."""
-    sorted_rows = df.repartitionByRange(order).sortWithinPartitions(order)
-    with_part = sorted_rows.withColumn("_part", F.spark_partition_id()).withColumn(
-        "_pos", F.monotonically_increasing_id()
-    )
-    sizes = with_part.groupBy("_part").agg(F.count("*").alias("_n"), F.min("_pos").alias("_first"))
+    range-partitioned, sorted and written once with their partition and place;
+    a row's position is its rank within its partition plus the rows of the
+    partitions before it (a running sum over one row per partition). Rows and
+    partition sizes are both read from what was written: sorting twice could
+    cut the partitions elsewhere."""
+    folder = new_run_folder(df.sparkSession, "sorted")
+    ordered = df.repartitionByRange(order).sortWithinPartitions(order)
+    ordered.select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_pos")).write.parquet(folder)
+    rows = df.sparkSession.read.parquet(folder)
+    sizes = rows.groupBy("_part").agg(F.count("*").alias("_n"), F.min("_pos").alias("_first"))
     before = F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
     # One row per partition, so the offsets table is bounded by the
     # partition count and safe to broadcast.
-    offsets = sizes.select("_part", "_first", F.coalesce(before, F.lit(0)).alias("_before"))
-    # The broadcast join keeps the range-partitioned, sorted order of rows.
-    return (
-        with_part.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_pos") - F.col("_first") + F.col("_before") + 1).cast("bigint"))
-        .drop("_part", "_pos", "_first", "_before")
-    )
+    offsets = sizes.select("_part", (F.coalesce(before, F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    placed = rows.join(F.broadcast(offsets), "_part").withColumn(name, (F.col("_pos") + F.col("_shift")).cast("bigint"))
+    return placed.drop("_part", "_pos", "_shift")
 
 
 def ordered_facts(facts: DataFrame) -> DataFrame:

@@ -226,10 +226,11 @@ class LoadResult:
     version: int
 
 
-def load_facts(ctx: RunContext, report: DataFrame, seed: DataFrame | None = None) -> LoadResult:
+def load_facts(ctx: RunContext, report: DataFrame, seed: DataFrame | None = None, handled: DataFrame | None = None) -> LoadResult:
     """Upsert each file's report rows into the fact table, in ascending
     file order, and publish the result as a new version together with the
-    ledger of finished files. Files with a repeated id load nothing; values
+    ledger of finished files: those of ``handled``, which may hold rejected
+    ones, or else of the report. Files with a repeated id load nothing; values
     are conformed to the fact types first (overflow fails the load)."""
     store = fact_store(ctx)
     target = create_fact_table(ctx, seed)
@@ -237,7 +238,7 @@ def load_facts(ctx: RunContext, report: DataFrame, seed: DataFrame | None = None
     conformed = M.conform_types(report, keep=["arquivo"])
     loadable = M.loadable_rows(conformed)
     merged = M.apply_files_in_order(target, conformed)
-    files = conformed.select("arquivo").distinct()
+    files = (conformed if handled is None else handled).select("arquivo").distinct()
     ledger = files if done is None else done.unionByName(files).distinct()
     version = store.publish(merged, done=ledger)
     return LoadResult(store.read(), loadable.count(), version)
@@ -315,9 +316,9 @@ def run_daily_batches(ctx: RunContext, unit: str = "month", stop_after: int | No
         extract = extract_sources(run_ctx, stage_engagement=stage_engagement)
         stage_engagement = False
         transform = build_sales_report(run_ctx, extract)
-        load = load_facts(run_ctx, transform.report)
+        load = load_facts(run_ctx, transform.report, handled=files)
         audit = audit_step(load.facts)
-        results.append(DailyRun(run, extract.transacoes_extraidas, load.registros_carregados, audit))
+        results.append(DailyRun(run, files.count(), load.registros_carregados, audit))
         log.info("run %s: %d lines, %d loaded, audit %s", run, extract.transacoes_extraidas, load.registros_carregados, audit["status"])
     return results
 

@@ -181,6 +181,11 @@ def reject_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.rejected_files(C.standardize_sales(_lines(spark, data_dir)))
 
 
+def rejected_files_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrived and rejected export files per month, with unusable lines."""
+    return C.rejections_by_month(C.standardize_sales(_lines(spark, data_dir)))
+
+
 def batch_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids repeated inside one export file, which make that file's load
     fail; repeats across files are not listed."""

@@ -66,7 +66,6 @@ SALES_ALIASES = {"valor_brl": "valor", "plano_adquirido": "curso"}
 
 # Columns a sales export must carry (canonical names) and the optional one.
 REQUIRED_SALES_COLUMNS = ["id_transacao", "cpf_aluno", "data_transacao", "valor", "curso", "cep_cobranca"]
-OPTIONAL_SALES_COLUMNS = ["nome_aluno"]
 
 # Members an engagement record must carry and the optional metrics.
 REQUIRED_ENGAGEMENT_FIELDS = ["cpf_aluno", "mes_referencia"]

@@ -28,12 +28,6 @@ EXPORT_OPTIONS = {
 }
 
 
-def export_header(spark: SparkSession, path: str, options: dict | None = None) -> list[str]:
-    """Column names in the header line of the exports under ``path``."""
-    opts = {**EXPORT_OPTIONS, **(options or {})}
-    return spark.read.options(**opts).csv(path).columns
-
-
 def read_delimited_exports(
     spark: SparkSession,
     path: str,
@@ -102,4 +96,4 @@ def write_delimited_exports(df: DataFrame, path: str, columns: list[str] | None
     )
 
 
-__all__ = ["MALFORMED", "EXPORT_OPTIONS", "export_header", "read_delimited_exports", "write_delimited_exports"]
+__all__ = ["MALFORMED", "EXPORT_OPTIONS", "read_delimited_exports", "write_delimited_exports"]

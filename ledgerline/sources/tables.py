@@ -55,18 +55,6 @@ def conform_fact_columns(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FACT_SCHEMA.fields])
 
 
-def read_address_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Saved address lookup (``ceps_cache``): cep, cidade, uf, bairro."""
-    return read_table(spark, data_dir, "ceps_cache").select("cep", "cidade", "uf", "bairro")
-
-
-def read_holiday_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Saved holiday lookup (``feriados_cache``): ano and its sorted dates."""
-    return read_table(spark, data_dir, "feriados_cache").select(
-        F.col("ano").cast("int").alias("ano"), F.col("datas").cast("array<string>").alias("datas")
-    )
-
-
 def read_address_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recorded answers of the address service (``ceps_api``)."""
     return read_table(spark, data_dir, "ceps_api").select(
@@ -86,11 +74,9 @@ __all__ = [
     "FACT_COLUMNS",
     "conform_fact_columns",
     "read_address_answers",
-    "read_address_lookup",
     "read_engagement_records",
     "read_fact_table",
     "read_holiday_answers",
-    "read_holiday_lookup",
     "read_sales_lines",
     "read_table",
     "table_path",

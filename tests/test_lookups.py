@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.functions.payloads import address_fields
 from ledgerline.operators import enrich as E
 from ledgerline.operators import lookups as L
 
@@ -10,26 +11,26 @@ ANSWERS = "chave string, tentativa int, status int, corpo string"
 def test_retry_then_decide(spark):
     answers = spark.createDataFrame(
         [
-            ("01001000", 1, 503, ""),
-            ("01001000", 2, 200, '{"city": "Sao Paulo", "state": "SP", "neighborhood": "", "bairro": "Se"}'),
-            ("01001000", 2, 200, '{"city": "Sao Paulo", "state": "SP", "neighborhood": "", "bairro": "Se"}'),
-            ("99999999", 1, 404, "not found"),
-            ("88888888", 1, 500, ""), ("88888888", 2, 502, ""), ("88888888", 3, 503, ""), ("88888888", 4, 504, ""),
-            ("77777777", 1, 200, '{"cidade": "Rio'),
-            ("66666666", 1, 400, "bad"),
+            ("69900001", 1, 503, ""),
+            ("69900001", 2, 200, '{"city": "Porto Claro", "state": "QX", "neighborhood": "", "bairro": "Farol"}'),
+            ("69900001", 2, 200, '{"city": "Porto Claro", "state": "QX", "neighborhood": "", "bairro": "Farol"}'),
+            ("31313131", 1, 404, "not found"),
+            ("42424242", 1, 500, ""), ("42424242", 2, 502, ""), ("42424242", 3, 503, ""), ("42424242", 4, 504, ""),
+            ("53535353", 1, 200, '{"cidade": "Ilh'),
+            ("64646464", 1, 400, "bad"),
         ],
         ANSWERS,
     )
-    keys = spark.createDataFrame([(k,) for k in ["01001000", "99999999", "88888888", "77777777", "66666666", "55555555"]], "cep string")
+    keys = spark.createDataFrame([(k,) for k in ["69900001", "31313131", "42424242", "53535353", "64646464", "75757575"]], "cep string")
     got = {r["cep"]: r for r in L.resolve_addresses(keys, answers).collect()}
-    assert (got["01001000"]["status"], got["01001000"]["tentativas"], got["01001000"]["cidade"], got["01001000"]["uf"], got["01001000"]["bairro"]) == (
-        200, 2, "Sao Paulo", "SP", "Se",
+    assert (got["69900001"]["status"], got["69900001"]["tentativas"], got["69900001"]["cidade"], got["69900001"]["uf"], got["69900001"]["bairro"]) == (
+        200, 2, "Porto Claro", "QX", "Farol",
     )
-    assert (got["99999999"]["status"], got["99999999"]["cidade"], got["99999999"]["falha"]) == (404, None, None)
-    assert got["55555555"]["status"] == 404 and got["55555555"]["falha"] is None
-    assert got["88888888"]["falha"] == "every attempt failed" and got["88888888"]["tentativas"] == 4
-    assert got["77777777"]["falha"] == "body is not a JSON object"
-    assert got["66666666"]["falha"] == "status 400"
+    assert (got["31313131"]["status"], got["31313131"]["cidade"], got["31313131"]["falha"]) == (404, None, None)
+    assert got["75757575"]["status"] == 404 and got["75757575"]["falha"] is None
+    assert got["42424242"]["falha"] == "every attempt failed" and got["42424242"]["tentativas"] == 4
+    assert got["53535353"]["falha"] == "body is not a JSON object"
+    assert got["64646464"]["falha"] == "status 400"
     with pytest.raises(L.LookupFailure, match="3 postal codes"):
         L.fail_on_unresolved(L.resolve_addresses(keys, answers), "cep", "postal codes")
 
@@ -61,8 +62,8 @@ def test_warm_lookup_asks_nothing(spark):
         calls.add(1)
         return 200, '{"city": "X", "state": "YY", "neighborhood": "Z"}'
 
-    saved = spark.createDataFrame([("01001000", "Sao Paulo", "SP", "Se"), ("99999999", None, None, None)], "cep string, cidade string, uf string, bairro string")
-    keys = spark.createDataFrame([("01001000",), ("99999999",)], "cep string")
+    saved = spark.createDataFrame([("69900001", "Porto Claro", "QX", "Farol"), ("31313131", None, None, None)], "cep string, cidade string, uf string, bairro string")
+    keys = spark.createDataFrame([("69900001",), ("31313131",)], "cep string")
     missing = L.missing_keys(keys, saved, "cep")
     answers = L.request_answers(missing.select(F.col("cep").alias("chave")), fetch, partitions=2, backoff_seconds=0)
     assert answers.count() == 0
@@ -97,11 +98,10 @@ def test_holiday_flag_never_null_and_counts_repeats_once(spark):
 
 
 def test_address_join_keeps_rows(spark):
-    lookup = spark.createDataFrame([("01001000", "Sao Paulo", "SP", "Se"), ("99999999", None, None, None)], "cep string, cidade string, uf string, bairro string")
-    rows = spark.createDataFrame([(1, "01001000"), (2, "99999999"), (3, "12345678"), (4, "01001000")], "linha int, cep_cobranca string")
-    for max_rows in (0, 10):
-        out = {r["linha"]: r["cidade"] for r in E.join_address(rows, lookup, max_rows=max_rows).collect()}
-        assert out == {1: "Sao Paulo", 2: None, 3: None, 4: "Sao Paulo"}
+    lookup = spark.createDataFrame([("69900001", "Porto Claro", "QX", "Farol"), ("31313131", None, None, None)], "cep string, cidade string, uf string, bairro string")
+    rows = spark.createDataFrame([(1, "69900001"), (2, "31313131"), (3, "86868686"), (4, "69900001")], "linha int, cep_cobranca string")
+    out = {r["linha"]: r["cidade"] for r in E.join_address(rows, lookup).collect()}
+    assert out == {1: "Porto Claro", 2: None, 3: None, 4: "Porto Claro"}
 
 
 def test_retry_rounds(spark):
@@ -111,3 +111,10 @@ def test_retry_rounds(spark):
     )
     got = {r["cep"]: (r["rodadas"], r["resultado"], r["valido"]) for r in L.retry_rounds(answers).collect()}
     assert got == {"a": (2, "200", True), "b": (4, "falha", None), "c": (1, "200", False)}
+
+
+def test_only_text_members_name_an_address(spark):
+    bodies = ['{"city": 7, "cidade": "Porto Claro", "state": "", "uf": "QX", "bairro": ["x"]}', "{", "[]"]
+    df = spark.createDataFrame([(b,) for b in bodies], "corpo string")
+    out = [tuple(r[0]) for r in df.select(address_fields("corpo")).collect()]
+    assert out == [("Porto Claro", "QX", None), (None, None, None), (None, None, None)]

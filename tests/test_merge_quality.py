@@ -109,6 +109,20 @@ def test_positions_are_gap_free_in_id_order(spark):
     assert by_pos == sorted(ids)
 
 
+def test_positions_keep_every_wide_row(spark):
+    # Column pruning must not change how many rows are seen.
+    df = spark.range(60_000).select(F.format_string("T%07d", F.pmod(F.xxhash64("id"), F.lit(10**7))).alias("id_transacao"), F.sha2(F.col("id").cast("string"), 512).alias("wide"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions in ("16", "200"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            rows = sorted((r["posicao"], r["id_transacao"]) for r in Q.with_positions(df, "id_transacao").where("wide IS NOT NULL").collect())
+            assert [p for p, _ in rows] == list(range(1, 60_001))
+            assert [i for _, i in rows] == sorted(i for _, i in rows)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_change_counts(spark):
     target = facts(spark, [fact("T1"), fact("T1"), fact("T2")])
     batch = facts(spark, [fact("T1"), fact("T3")])

@@ -1,6 +1,7 @@
 from decimal import Decimal
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.functions import standardize as S
@@ -49,15 +50,17 @@ def test_dates(spark):
 
 
 def test_amounts(spark):
-    values = [
-        "R$ 2.500,10", "99.90", "valor invalido", "1.234", "1,234.56", "1.234.567", "R$", "-R$ 10,00", "1e3",
-        "R$ 1.234,56", "2,675", "1_000", "inf", "R$ 1.500", "1234,56", "R$1234,56", None, "NaN",
-    ]
-    expected = [
-        "2500.10", "99.90", None, "1.23", "1.23", None, None, "-10.00", "1000.00", "1234.56", "2.68", None, None,
-        "1.50", "1234.56", "1234.56", None, None,
-    ]
-    assert one_column(spark, values, S.standardize_amount) == [None if e is None else Decimal(e) for e in expected]
+    expected = {
+        "R$ 3.070,45": "3070.45", "12.05": "12.05", "12,05": "12.05", "R$8,9": "8.90", "-R$ 61,00": "-61.00", "R$ 4.200": "4.20",
+        "7,654.32": "7.65", "5e2": "500.00", "0,125": "0.13", "1.00499999999999999999": "1.00",
+        "9.876.543": None, "R$": None, "4_000": None, "inf": None, "NaN": None, "gratis": None, None: None,
+    }
+    assert one_column(spark, list(expected), S.standardize_amount) == [None if e is None else Decimal(e) for e in expected.values()]
+
+
+def test_numbers_too_large_fail(spark):
+    with pytest.raises(Exception, match="NUMERIC_VALUE_OUT_OF_RANGE|cannot be represented"):
+        one_column(spark, ["1e30"], S.standardize_amount)
 
 
 def test_metrics(spark):
