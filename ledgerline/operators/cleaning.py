@@ -221,12 +221,11 @@ def engagement_fields(records: DataFrame, fields: list[str] | None = None) -> Da
     its members then being null)."""
     fields = ENGAGEMENT_FIELDS if fields is None else fields
     parsed = P.record_fields("registro", fields)
-    valid = P.is_json_object("registro")
     return records.select(
         "arquivo",
         "seq",
-        *[F.when(valid, parsed[f]).alias(f) for f in fields],
-        (~valid).alias("registro_invalido"),
+        *[parsed[f].alias(f) for f in fields],
+        parsed.isNull().alias("registro_invalido"),
     )
 
 
