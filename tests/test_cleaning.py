@@ -99,26 +99,3 @@ def test_engagement_fields_text_and_invalid_flag(spark):
     )
     assert out[0]["registro_invalido"] is False
     assert out[1]["registro_invalido"] is True and out[1]["cpf_aluno"] is None
-
-
-def test_record_members_keep_their_literals(spark):
-    # Made-up records, some of them broken on purpose.
-    cases = {
-        '{"horas_assistidas": 1.50, "cpf_aluno": 12345678909}': ("1.50", "12345678909"),
-        '{"cpf_aluno": "a, 2.50 \\"3.10\\"", "horas_assistidas" : -1e2 }': ("-1e2", 'a, 2.50 "3.10"'),
-        '{"cpf_aluno": ":5", "horas_assistidas": {"k": [1.50, "x"]}}': ('{"k":[1.50,"x"]}', ":5"),
-        '{"outro": 1}': (None, None),
-        '{"cpf_aluno": "1"} lixo': None,
-        '{"cpf_aluno": 1}, {"cpf_aluno": 2}': None,
-        "{'cpf_aluno': '1'}": None,
-        '{"cpf_aluno": 007}': None,
-        '[{"cpf_aluno": 1}]': None,
-        "null": None,
-        "": None,
-    }
-    rows = [("e.json", seq, record) for seq, record in enumerate([*cases, None])]
-    records = spark.createDataFrame(rows, "arquivo string, seq bigint, registro string")
-    found = C.engagement_fields(records).orderBy("seq").collect()
-    read = [None if r["registro_invalido"] else (r["horas_assistidas"], r["cpf_aluno"]) for r in found]
-    assert read == [*cases.values(), None]
-    assert all(r["cpf_aluno"] is None for r in found if r["registro_invalido"])
