@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.text import slices
-from ledgerline.llm.words import WordCache
+from ledgerline.llm.words import LONGEST, WordCache
 
 SPACE = "▁"
 
@@ -101,7 +101,8 @@ class PieceCodec(WordCache):
 
     def make(self, word: str) -> bytes:
         pairs = self.pairs
-        for k in range(len(word) - 1, max(len(word) - 5, 0), -1):
+        # Each cut is one call deeper, so long words are settled whole.
+        for k in range(len(word) - 1, max(len(word) - 5, 0), -1) if len(word) <= LONGEST else ():
             if word[k - 1 : k + 1] not in pairs:
                 return self[word[:k]] + self[word[k:]]
         return b"".join([struct.pack(f"<{len(run)}i", *run) for run in self.settle(word)])

@@ -157,6 +157,14 @@ def test_pieces_round_trip_and_equal_whole_viterbi(spark):
     assert all(r.exact for r in encode_texts(docs(spark, texts), f"{TOKENIZERS}/piece_bpe_32k.model").collect())
 
 
+def test_pieces_of_long_texts_without_spaces():
+    codec = PieceCodec(f"{TOKENIZERS}/piece_bpe_32k.model")
+    for text in ("今天天气很好我们去公园散步" * 400, "0123456789" * 500, "e," * 2500):
+        ids = codec.encode(text).tolist()
+        assert codec.decode(ids) == text
+        assert ids == [i for run in codec.settle("▁" + text) for i in run]
+
+
 def test_token_files_hold_what_the_tokenizer_gives(spark, scratch):
     from tokenizers import Tokenizer
 
