@@ -1,15 +1,16 @@
 """Find passages of benchmark items in documents.
 
-A document is read in windows of as many words as the item has. Windows and
-items have 64-bit SimHash fingerprints of their five-word shingles, weighted
+A document is read in windows of as many words as the item has; one with fewer
+words than the item is a single window. Windows and items have 64-bit SimHash fingerprints of their five-word shingles, weighted
 by how often each occurs. Fingerprints are looked up in six blocks of bits:
 two within 17 bits of each other differ by at most two bits in some block, so
 looking up every value within two bits of each item's blocks misses none of
 them. The weighted Jaccard similarity of the shingles then decides: a passage
 counts from 0.8 on.
 
-A window that similar shares at least eight ninths of its shingles with the
-item. Windows with fewer shingles of any item get no fingerprint.
+A window that similar shares at least four ninths of its own and the item's
+shingles taken together: eight ninths of its own if both are equally long.
+Windows with fewer shingles of any item get no fingerprint.
 
 Null and empty texts hold no passage, and items without words are in none.
 Items of fewer than five words count as one shingle. Repeated rows are
@@ -94,9 +95,12 @@ class ItemIndex:
                 continue
             before = np.concatenate([[0], np.cumsum(hits)])
             places = np.flatnonzero(hits)
-            ends = starts[np.searchsorted(starts, places, "right")]
+            own = np.diff(starts)
+            shared = before[starts[1:]] - before[starts[:-1]]
             for length in (n for n in self.lengths if min(SHINGLE_WORDS, n) == size):
                 count = length - size + 1
+                for text in np.flatnonzero((own < count) & (shared > 0) & (shared * 9 >= (own + count) * 4)):
+                    self._match(shingles, starts[text : text + 1], [text], length, own[text], found)
                 # A similar window holds a known shingle among its first ones.
                 slack = count // 9
                 first = np.unique((places[:, None] - np.arange(slack + 1)).ravel()) if slack else places

@@ -136,6 +136,15 @@ def test_benchmark_passages(spark, nothing):
     assert decontamination.find_leaks(nothing, table).count() == 0
 
 
+def test_documents_shorter_than_the_benchmark_item(spark):
+    item = prose(random.Random(7), 59)
+    texts = [" ".join(item.split()[a:b]) for a, b in ((0, 57), (2, 59), (0, 59), (0, 40), (0, 3))]
+    table = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = {r.doc_id: r.similarity for r in decontamination.find_leaks(docs(spark, texts), table).collect()}
+    assert found == pytest.approx({0: 53 / 55, 1: 53 / 55, 2: 1.0})
+    assert [r.doc_id for r in decontamination.drop_leaks(docs(spark, texts), table).collect()] == [3, 4]
+
+
 def test_pieces_round_trip_and_equal_whole_viterbi(spark):
     codec = PieceCodec(f"{TOKENIZERS}/piece_bpe_32k.model")
 
