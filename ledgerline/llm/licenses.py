@@ -1,7 +1,7 @@
 """Recognise licences in texts by their sentences, with SQL functions alone.
 
-Each sentence of a text is normalised and looked up among the known licence
-sentences; the text becomes the sequence of the identifiers found. A licence
+A text is normalised and searched for the known licence sentences; it becomes
+the sequence of the identifiers found. A licence
 rule is an ordered sequence of identifiers. Rules apply in order, longest
 first; what a rule has matched, later ones no longer see.
 
@@ -15,36 +15,47 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Known sentences, as normalised text: lower case, words and numbers only.
-# "#" stands for a version number.
+_TERMS = r"(?:the terms (?:and conditions )?of )?(?:version [0-9 ]+of )?(?:the |an? )?"
+_UNDER = rf"(?<!\bnot |\bnever |\blonger |n t )(?:(?:licen[sc]ed|licen[sc]es this \w+ to you|released|distributed|published|provided|offered|available) under|governed by|covered by|subject to|spdx licen[sc]e identifier) {_TERMS}"
+_FREE = rf"free software you can redistribute it and or modify it under {_TERMS}"
+_CC = rf"{_UNDER}(?:cc|creative commons) (?:by|attribution)"
+_NC, _SA, _ND = " (?:nc|non ?commercial)", " (?:sa|share ?alike)", r" (?:nd|no ?deriv\w*)"
+_GPL, _LGPL, _AGPL = (rf"(?:gnu )?(?:{long}general public licen[sc]e|{short}gpl)" for long, short in (("", ""), ("(?:lesser |library )", "l"), ("affero ", "a")))
+
+# Known sentences as patterns of normalised text: lower case, words and numbers
+# only. What stands before and behind them in their sentence doesn't matter.
+# What one has matched, later ones no longer see.
 SENTENCES = {
-    "apache_notice": "licensed under the apache license version #",
+    "apache_notice": f"{_UNDER}apache (?:software )?(?:licen[sc]e|[0-9])",
     "apache_compliance": "you may not use this file except in compliance with the license",
     "apache_copy": "you may obtain a copy of the license at",
     "apache_as_is": "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis without warranties or conditions of any kind either express or implied",
-    "gpl_work": "this work is licensed under the gnu general public license version #",
-    "gpl_program": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version # of the license or at your option any later version",
-    "gpl_warranty": "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose",
-    "lgpl_work": "this work is licensed under the gnu lesser general public license version #",
-    "mit_release": "released under the mit license",
-    "mit_license": "licensed under the mit license",
+    "gpl_work": f"{_UNDER}{_GPL}",
+    "gpl_program": f"{_FREE}{_GPL}",
+    "gpl_warranty": "distributed in the hope that it will be useful but without any warranty",
+    "lgpl_work": f"{_UNDER}{_LGPL}",
+    "lgpl_program": f"{_FREE}{_LGPL}",
+    "agpl_work": f"{_UNDER}{_AGPL}",
+    "agpl_program": f"{_FREE}{_AGPL}",
+    "mit_release": rf"released under {_TERMS}mit\b",
+    "mit_license": rf"{_UNDER}mit\b",
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions",
     "mit_condition": "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
     "mit_warranty": "the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability fitness for a particular purpose and noninfringement",
-    "bsd_license": "licensed under the bsd license",
+    "bsd_license": rf"{_UNDER}(?:(?:[0-9] clause|new|modified|revised|simplified) )?bsd\b",
     "bsd_grant": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
     "bsd_source": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
     "bsd_binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
-    "bsd_names": "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
-    "mpl_terms": "this source code form is subject to the terms of the mozilla public license v #",
-    "cc_by": "licensed under cc by #",
-    "cc_by_sa": "licensed under cc by sa #",
-    "cc_by_nc": "licensed under cc by nc #",
-    "cc_by_nd": "licensed under cc by nd #",
-    "cc_by_nc_sa": "licensed under cc by nc sa #",
-    "cc_by_nc_nd": "licensed under cc by nc nd #",
-    "cc_zero": "licensed under cc0 #",
-    "all_rights": "all rights reserved",
+    "bsd_names": "neither the name of .{1,200}? may be used to endorse or promote products derived from this software without specific prior written permission",
+    "mpl_terms": rf"{_UNDER}(?:mozilla public licen[sc]e|mpl\b)",
+    "cc_by_nc_sa": f"{_CC}{_NC}{_SA}",
+    "cc_by_nc_nd": f"{_CC}{_NC}{_ND}",
+    "cc_by_nc": f"{_CC}{_NC}",
+    "cc_by_sa": f"{_CC}{_SA}",
+    "cc_by_nd": f"{_CC}{_ND}",
+    "cc_by": rf"{_CC}\b",
+    "cc_zero": rf"{_UNDER}(?:creative commons )?(?:cc0|cc zero|zero)\b",
+    "all_rights": "allrightsreserved",
 }
 
 # Licence and the sentences that prove it, in this order. Other sentences may
@@ -55,11 +66,16 @@ RULES = (
     ("bsd-2-clause", ("bsd_grant", "bsd_source", "bsd_binary")),
     ("mit", ("mit_grant", "mit_condition", "mit_warranty")),
     ("gpl", ("gpl_program", "gpl_warranty")),
+    ("lgpl", ("lgpl_program", "gpl_warranty")),
+    ("agpl", ("agpl_program", "gpl_warranty")),
     ("mit", ("mit_grant", "mit_condition")),
     ("apache", ("apache_notice",)),
     ("gpl", ("gpl_work",)),
     ("gpl", ("gpl_program",)),
     ("lgpl", ("lgpl_work",)),
+    ("lgpl", ("lgpl_program",)),
+    ("agpl", ("agpl_work",)),
+    ("agpl", ("agpl_program",)),
     ("mit", ("mit_release",)),
     ("mit", ("mit_license",)),
     ("bsd", ("bsd_license",)),
@@ -74,24 +90,30 @@ RULES = (
     ("proprietary", ("all_rights",)),
 )
 
-# A sentence ends at a blank line, or at a mark with white space behind it. A
-# single line break may also end one, so lines are looked up as well.
-_SENTENCE_END = r"(?<=[.!?:;])\s+|\n\s*"
-_WRAPPED_END = r"(?<=[.!?:])\s+|\n\s*\n\s*"
+# The copyright line of a full notice often reserves all rights; the notice then
+# grants them.
+RULES = tuple((name, ids) for name, rule in RULES for ids in ([("all_rights", *rule), rule] if len(rule) > 1 else [rule]))
+
+# Only texts with one of these words can hold a known sentence.
+_CUE = r"(?i)licen[sc]|permission|redistribut|reserved|(?:released|distributed|published|provided|offered|available)\W+under|(?:governed|covered)\W+by|subject\W+to"
+# This one is too short to be looked for inside other sentences; it stands alone
+# or ends a copyright line.
+_GAP = r"[^\p{L}0-9]{1,20}"
+_RESERVED = rf"(^|\n|[.!?:;]\s|(?:copyright|\(c\)|©)[^\n]{{0,200}}?[^\p{{L}}0-9])((?:{_GAP})?)all{_GAP}rights{_GAP}reserved(?=[.!?:;]?(?:\s*$|[^\p{{L}}0-9\n]{{0,20}}\n)|[.!?:;]\s)"
 
 
-def normalised(sentence: Column) -> Column:
-    """Lower case, version numbers as "#", other characters as single spaces."""
-    words = F.regexp_replace(F.lower(sentence), r"(?<![a-z0-9])v?[0-9]+(?:\.[0-9]+)*(?![a-z0-9])", "#")
-    return F.trim(F.regexp_replace(words, r"[^\p{L}0-9#]+", " "))
+def normalised(text: Column) -> Column:
+    """Lower case, with anything but letters and digits as single spaces. This
+    also drops the marks of comments; some are words at the start of a line."""
+    marked = F.regexp_replace(F.lower(text), _RESERVED, "$1$2 allrightsreserved ")
+    return F.regexp_replace(marked, r"[^\p{L}0-9]+(?:(?<=\n[ \t]{0,20})(?:rem|dnl)\b[^\p{L}0-9]*)?", " ")
 
 
-def _identifiers(text: Column, ends: str) -> Column:
-    known = F.create_map(*[F.lit(x) for name, sentence in SENTENCES.items() for x in (sentence.replace("v #", "#"), name)])
-    # Only sentences with one of these words can be known ones.
-    cue = "(?i)licen[sc]e|software|permission|redistribut|copyright|reserved"
-    likely = F.filter(F.split(text, ends), lambda s: s.rlike(cue))
-    return F.filter(F.transform(likely, lambda s: known[normalised(s)]), lambda name: name.isNotNull())
+def _identifiers(text: Column) -> Column:
+    marked = F.when(text.rlike(_CUE), normalised(text)).otherwise("")
+    for name, pattern in SENTENCES.items():
+        marked = F.regexp_replace(marked, rf"\b(?:{pattern})", f"<{name}>")
+    return F.regexp_extract_all(marked, F.lit("<([a-z_]+)>"), F.lit(1))
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:
@@ -99,10 +121,7 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     in order) and ``licenses`` (what the rules make of them, without repeats,
     in rule order)."""
     text = F.coalesce("text", F.lit(""))
-    by_line, wrapped = _identifiers(text, _SENTENCE_END), _identifiers(text, _WRAPPED_END)
-    found = docs.select("doc_id", by_line.alias("_lines"), wrapped.alias("_wrapped"))
-    # Wrapped licence texts are whole only when line breaks don't end sentences.
-    found = found.select("doc_id", F.when(F.size("_wrapped") > F.size("_lines"), F.col("_wrapped")).otherwise(F.col("_lines")).alias("sentences"))
+    found = docs.select("doc_id", _identifiers(text).alias("sentences"))
     rules = F.array(*[F.struct(F.lit(name).alias("name"), F.lit("".join(f"<{s}>" for s in ids)).alias("ids")) for name, ids in RULES])
     sequence = F.concat(F.lit(""), F.array_join(F.transform("sentences", lambda s: F.concat(F.lit("<"), s, F.lit(">"))), ""))
 

@@ -91,6 +91,61 @@ def test_licences_by_ordered_sentences(spark, nothing):
     assert licenses.find_licenses(nothing).count() == 0
 
 
+APACHE = """Copyright 2020 The Authors
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License."""
+GPL = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details."""
+MPL = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+BSD = """Copyright (c) 2020, The Authors. All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+3. Neither the name of the copyright holder nor the names of its contributors
+   may be used to endorse or promote products derived from this software
+   without specific prior written permission."""
+
+
+def test_published_licence_notices(spark):
+    notices = {APACHE: "apache", GPL: "gpl", GPL.replace("GNU General", "GNU Lesser General"): "lgpl", MPL: "mpl", BSD: "bsd-3-clause"}
+    cases = [(mark + text.replace("\n", "\n" + mark), [name]) for text, name in notices.items() for mark in ("", "# ", " * ", "// ", "dnl ")]
+    cases += [
+        ("This project is licensed under the MIT License - see the LICENSE.md file for details.", ["mit"]),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", ["cc-by-sa"]),
+        ("// SPDX-License-Identifier: Apache-2.0", ["apache"]),
+        ("Copyright (c) 2020 The Authors, all rights reserved", ["proprietary"]),
+        ("This file is not licensed under the MIT License.", []),
+        ("They asked for all rights reserved to the crown.", []),
+    ]
+    rows = licenses.find_licenses(docs(spark, [text for text, _ in cases])).orderBy("doc_id").collect()
+    assert [r.licenses for r in rows] == [names for _, names in cases]
+
+
 def test_near_duplicates_equal_brute_force(spark, nothing):
     rng = random.Random(4)
     texts = [None, "", "  ", "short one", "Short, one!"]
