@@ -40,6 +40,9 @@ _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _NUMBER = r"[(]?[0-9]{2,4}[)]?(?:[\x20.-][0-9]{2,4}){2,3}(?![0-9])"
 _ACCOUNT = r"[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){3,7}"
 _NAME = r"(?:(?:Mr|Mrs|Ms|Dr|Herr|Frau|Mme|Sr|Sra)\.?\x20)?\p{Lu}\p{Ll}+\x20\p{Lu}\p{Ll}+"
+# In a run of capitalised words the first search takes every other pair, as in
+# "Dear John" Smith; this one takes those between, which begin behind such a word.
+_INNER_NAME = rf"(?=\p{{Lu}})(?<=(?<![\p{{L}}0-9+])\p{{Lu}}\p{{Ll}}{{1,40}}\x20){_NAME}"
 _CANDIDATE = f"(?=[(0-9\\p{{Lu}}])(?<![\\p{{L}}0-9+])(?:{_ACCOUNT}|{_NUMBER}|{_NAME})"
 
 _TITLE = r"^(?:Mr|Mrs|Ms|Dr|Herr|Frau|Mme|Sr|Sra)\.?\x20"
@@ -107,7 +110,7 @@ def candidates(text: Column) -> Column:
         votes = F.array(*[vote.cast("int") for vote in (form, listed, before.rlike(_CUES))])
         return F.struct(kind.alias("kind"), match["start"].alias("start"), match["end"].alias("end"), votes.alias("votes"))
 
-    return F.transform(matches(text, _CANDIDATE), judged)
+    return F.transform(F.concat(matches(text, _CANDIDATE), matches(text, _INNER_NAME)), judged)
 
 
 def estimate(patterns: Sequence[tuple[str, Sequence[int], int]], rounds: int = 50) -> SpanModel:
@@ -151,7 +154,8 @@ def fit_span_model(docs: DataFrame) -> SpanModel:
 
 
 def all_spans(text: Column, model: SpanModel) -> Column:
-    """Base spans, then accepted candidates that overlap none of them."""
+    """Base spans, then accepted candidates that overlap none of them. Names
+    that share a word become one span."""
     base = base_spans(text)
 
     def accepted(span: Column) -> Column:
@@ -166,7 +170,20 @@ def all_spans(text: Column, model: SpanModel) -> Column:
     order = {kind: i for i, kind in enumerate(KINDS)}
     added = F.array_sort(F.transform(likely, lambda s: _span(s["kind"], s)), lambda a, b: _compare(a, b, order))
     clear = lambda s: ~F.exists(base, lambda b: (s["start"] < b["end"]) & (b["start"] < s["end"]))
-    return F.concat(base, F.filter(added, clear))
+    return F.concat(base, _joined(F.filter(added, clear)))
+
+
+def _joined(spans: Column) -> Column:
+    """Sorted spans, with overlapping ones of a kind as one."""
+
+    def add(done: Column, span: Column) -> Column:
+        last = F.try_element_at(done, F.lit(-1))
+        both = F.struct(last["kind"].alias("kind"), last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"))
+        overlap = F.coalesce((last["kind"] == span["kind"]) & (span["start"] < last["end"]), F.lit(False))
+        before = F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0)))
+        return F.when(overlap, F.concat(before, F.array(both))).otherwise(F.concat(done, F.array(span)))
+
+    return F.aggregate(spans, F.expr("CAST(array() AS array<struct<kind: string, start: bigint, end: bigint>>)"), add)
 
 
 def _compare(a: Column, b: Column, order: dict[str, int]) -> Column:

@@ -76,6 +76,18 @@ def test_personal_data_positions_and_masks(spark, nothing):
     assert personal_data.find_personal_data(nothing, personal_data.fit_span_model(nothing)).count() == 0
 
 
+def test_names_behind_capitalised_words(spark):
+    # Made-up letters, among capitalised pairs that are no names.
+    texts = ["Dear John Smith, hello", "Contact Anna Miller today", "Dear Mr. Peter Jones, hello", "name: Maria Stone", "Yesterday Dear Thomas Reed came"]
+    wanted = [["John Smith"], ["Anna Miller"], ["Mr. Peter Jones"], ["Maria Stone"], ["Thomas Reed"]]
+    table = docs(spark, texts * 20 + ["the Green House and the Old Town Hall"] * 2000)
+    model = personal_data.fit_span_model(table)
+    rows = personal_data.find_personal_data(table.where("doc_id < 5 OR doc_id = 100"), model).orderBy("doc_id").collect()
+    assert [[t[s.start : s.end] for s in r.spans] for t, r in zip(texts, rows)] == wanted and rows[5].spans == []
+    masked = personal_data.mask_personal_data(table.where("doc_id < 2"), model).orderBy("doc_id").collect()
+    assert [r.text for r in masked] == ["Dear [NAME], hello", "Contact [NAME] today"]
+
+
 def test_agreeing_labelers_add_spans():
     # A name after a title and a cue word, among many capitalised pairs without either.
     model = personal_data.estimate([("name", (0, 0, 0), 5000), ("name", (1, 1, 1), 40), ("name", (1, 0, 1), 20), ("name", (0, 1, 0), 30)])
