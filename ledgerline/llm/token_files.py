@@ -82,7 +82,10 @@ class WordEncoder(WordCache):
         # The tokenizer lowers texts itself. Doing so here lets words share an
         # entry, but special tokens and the Greek sigma depend on their case.
         if "<|" not in text and "Σ" not in text and "İ" not in text:
-            text = text.lower()
+            # It composes characters before lowering and not again afterwards;
+            # texts where that makes a difference stay as they are.
+            lowered = unicodedata.normalize("NFC", text).lower()
+            text = lowered if unicodedata.is_normalized("NFC", lowered) else text
         return b"".join(map(self.__getitem__, text.split(" ")))
 
 

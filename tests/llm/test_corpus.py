@@ -256,6 +256,15 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, scratch):
     assert [r.start for r in rows] == [sum(map(len, expected[:i])) for i in range(len(expected))]
 
 
+def test_token_ids_of_capitals_with_combining_marks():
+    from tokenizers import Tokenizer
+
+    path = f"{TOKENIZERS}/word_bpe_49k.json"
+    encoder, encode = token_files.WordEncoder(path), Tokenizer.from_file(path).encode
+    for text in ("J\u030c", "Al-H\u0331amza, T\u0308 and W\u030a", "CAFE\u0301 Cafe\u0301 \u00c9t\u00e9"):
+        assert np.frombuffer(encoder.encode(text), encoder.kind).tolist() == encode(text, add_special_tokens=False).ids
+
+
 def test_similar_vectors_equal_brute_force(spark, monkeypatch):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(40, 16))
