@@ -13,6 +13,7 @@ shingles taken together: eight ninths of its own if both are equally long.
 Windows with fewer shingles of any item get no fingerprint.
 
 Null and empty texts hold no passage, and items without words are in none.
+Items without an id are found too, each under a null id.
 Items of fewer than five words count as one shingle. Repeated rows are
 searched one by one; without documents or items nothing is found.
 """
@@ -54,9 +55,10 @@ def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
 class ItemIndex:
     """Benchmark items by their number of words, then by blocks of bits."""
 
-    def __init__(self, ids: Sequence[int], texts: Sequence[str | None]) -> None:
+    def __init__(self, ids: Sequence[int | None], texts: Sequence[str | None]) -> None:
         words, offsets = word_hashes(texts)
-        self.ids = list(ids)
+        # Each item without an id stays an item of its own.
+        self.ids = [(i is None, n if i is None else i) for n, i in enumerate(ids)]
         self.shingles: dict[int, np.ndarray] = {}
         by_length: dict[int, list[int]] = defaultdict(list)
         for i in range(len(self.ids)):
@@ -84,9 +86,9 @@ class ItemIndex:
                         table[block, own ^ sum(1 << b for b in chosen)].append(i)
         return prints, dict(table)
 
-    def find(self, texts: Sequence[str | None]) -> list[dict[int, float]]:
-        """Per text: item ids and the similarity of their best window."""
-        found: list[dict[int, float]] = [{} for _ in texts]
+    def find(self, texts: Sequence[str | None]) -> list[dict[tuple[bool, int], float]]:
+        """Per text: items, as (whether its id is null, id or place), and the similarity of their best window."""
+        found: list[dict[tuple[bool, int], float]] = [{} for _ in texts]
         words, offsets = word_hashes(texts)
         for size, known in self.known.items():
             shingles, starts = windows(words, offsets, size)
@@ -126,10 +128,10 @@ class ItemIndex:
 
 def _passes(items: DataFrame) -> Iterator[ItemIndex]:
     """Indexes of a bounded number of items each, together all items."""
-    items = items.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text").distinct()
+    items = items.where("text IS NOT NULL").select("item_id", "text").distinct()
     passes = items.count() // ITEMS_PER_PASS + 1
     for k in range(passes):
-        rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == k).collect()
+        rows = items.where(F.pmod(F.when(F.col("item_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("item_id")), F.lit(passes)) == k).collect()
         yield ItemIndex([r.item_id for r in rows], [r.text for r in rows])
 
 
@@ -142,7 +144,7 @@ def leaked_items(text: Column, items: DataFrame) -> Column:
         def find(texts: pd.Series) -> pd.Series:
             texts = list(texts)
             rows = [found for a, b in slices(texts) for found in shared.value.find(texts[a:b])]
-            return pd.Series([[{"item_id": i, "similarity": s} for i, s in sorted(row.items())] for row in rows], dtype=object)
+            return pd.Series([[{"item_id": None if unnamed else i, "similarity": s} for (unnamed, i), s in sorted(row.items())] for row in rows], dtype=object)
 
         return F.pandas_udf(find, "array<struct<item_id: bigint, similarity: double>>")(text)
 

@@ -212,6 +212,15 @@ def test_documents_shorter_than_the_benchmark_item(spark):
     assert [r.doc_id for r in decontamination.drop_leaks(docs(spark, texts), table).collect()] == [3, 4]
 
 
+def test_benchmark_items_without_id(spark):
+    rng = random.Random(5)
+    items = [prose(rng, 30) for _ in range(3)]
+    table = spark.createDataFrame([(None, items[0]), (None, items[1]), (0, items[2])], "item_id long, text string")
+    texts = docs(spark, [" ".join(items), items[1], prose(rng, 30)])
+    assert sorted((r.doc_id, str(r.item_id)) for r in decontamination.find_leaks(texts, table).collect()) == [(0, "0"), (0, "None"), (0, "None"), (1, "None")]
+    assert [r.doc_id for r in decontamination.drop_leaks(texts, table).collect()] == [2]
+
+
 def test_pieces_round_trip_and_equal_whole_viterbi(spark):
     codec = PieceCodec(f"{TOKENIZERS}/piece_bpe_32k.model")
 
