@@ -6,8 +6,9 @@ local phone numbers are only likely: for each candidate span, three labelers
 vote without any labelled data - one looks at the span's form, one at a word
 list, one at the words before it. Expectation-maximisation over the counts of
 all vote patterns estimates how reliable each labeler is, and with that how
-likely each pattern marks personal data. These estimates train the final
-classifier of a span by its votes and form; spans that it accepts are added.
+likely each pattern marks personal data. These estimates give the final
+weights of a span's votes and kind; spans whose weights add up to more than
+zero are added.
 
 Null and empty texts have no spans. Repeated rows are searched one by one; an
 empty table gives an empty result. Columns other than doc_id and text are
