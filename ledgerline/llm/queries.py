@@ -10,23 +10,23 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import decontamination as D
 from ledgerline.llm import licenses as L
 from ledgerline.llm import near_duplicates as N
+from ledgerline.llm import packing, periodic, pieces, search, spans
 from ledgerline.llm import personal_data as P
-from ledgerline.llm import pieces
 from ledgerline.llm import quality as Q
 from ledgerline.llm import secrets as S
-from ledgerline.llm import spans
 from ledgerline.llm import token_files as T
 from ledgerline.llm import toxicity as X
 from ledgerline.llm import vector_join as V
 from ledgerline.session import new_run_folder
 
 END_OF_DOCUMENT = 2
+SHARDS = 40
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -99,3 +99,37 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 def licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licences that every document states."""
     return L.find_licenses(_table(spark, folder, "documents"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that answer each benchmark item best."""
+    return search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), 20)
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of every document, with shards of nearly equal size."""
+    dealt = packing.deal_to_shards(_table(spark, folder, "documents"), SHARDS)
+    return dealt.withColumns({"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """How often every document repeats itself at once, where it does so most,
+    and digests of all runs and of the text without the repeats."""
+    found = periodic.collapse_runs(docs.select("doc_id", "text")).select("doc_id", "repetition.*")
+
+    def stronger(best: Column, run: Column) -> Column:
+        # Lengths over periods are compared exactly, as products.
+        more = run["length"] * best["period"] > best["length"] * run["period"]
+        return F.when(best.isNull() | more, run).otherwise(best)
+
+    none = F.expr("CAST(NULL AS struct<start: bigint, length: bigint, period: bigint>)")
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"].cast("string"), r["length"].cast("string"), r["period"].cast("string")), F.lit("\n")))
+    found = found.withColumn("best", F.aggregate("runs", none, stronger))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.*",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("collapsed_sha256"),
+    )
