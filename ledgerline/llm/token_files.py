@@ -69,8 +69,9 @@ class WordEncoder(WordCache):
             ids = [t.id for t in self.model.tokenize(letters)]
         else:
             stem = word.rstrip("$%&*#!.,;:?|")
-            if stem != word and stem.isalpha():
-                # Letters and the symbols behind them are always separate tokens.
+            if stem != word and stem.isalpha() and stem.lower().isalpha():
+                # Letters and the symbols behind them are separate tokens, unless
+                # lowering leaves a mark behind the last letter, as with "İ".
                 return self[stem] + self[word[len(stem) :]]
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}{self.code}", *ids)
