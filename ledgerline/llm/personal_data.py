@@ -10,6 +10,10 @@ likely each pattern marks personal data. These estimates give the final
 weights of a span's votes and kind; spans whose weights add up to more than
 zero are added.
 
+Long texts are searched in parts, cut where neither a span nor the words that
+point to one can lie on both sides, so time grows with the length of a text. Only
+a text that is nothing but numbers between blanks has no such place.
+
 Null and empty texts have no spans. Repeated rows are searched one by one; an
 empty table gives an empty result. Columns other than doc_id and text are
 ignored.
@@ -54,6 +58,12 @@ _GIVEN = (
     "Anna Maria Peter Hans Klaus Petra Jean Pierre Marie Sophie Claire Louis José Carlos Juan Carmen Ana Luis Pedro"
 ).split()
 _CONTEXT_CHARS = 24
+# A part ends behind a digit and a separator that no span holds, or before a
+# small letter that begins neither "is", "no", "number" nor "security".
+_PART_CHARS = 8192
+_PART = (
+    rf"(?s).{{{_PART_CHARS},}}?(?:[0-9][^\p{{L}}\p{{M}}0-9._%+@()\x20-]|[^\p{{L}}\p{{M}}0-9._%+@-](?=[a-hj-mo-rt-z])|\z)|.+"
+)
 _LABELERS = 3
 
 
@@ -149,15 +159,24 @@ def estimate(patterns: Sequence[tuple[str, Sequence[int], int]], rounds: int = 5
 def fit_span_model(docs: DataFrame) -> SpanModel:
     """Count the vote patterns of all texts and estimate the model. There are
     at most 32 patterns, however many texts there are."""
-    spans = docs.select(F.explode(candidates(F.coalesce("text", F.lit("")))).alias("span"))
+    spans = docs.select(F.explode(F.flatten(F.transform(_parts(F.coalesce("text", F.lit(""))), candidates))).alias("span"))
     counts = spans.groupBy("span.kind", "span.votes").count()
     return estimate(sorted((r["kind"], tuple(r["votes"]), r["count"]) for r in counts.collect()))
 
 
-def all_spans(text: Column, model: SpanModel) -> Column:
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once; functions on arrays would
+    compute it again for each element."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _parts(text: Column) -> Column:
+    return F.when(F.length(text) > _PART_CHARS, F.regexp_extract_all(text, F.lit(_PART), F.lit(0))).otherwise(F.array(text))
+
+
+def _part_spans(text: Column, model: SpanModel) -> Column:
     """Base spans, then accepted candidates that overlap none of them. Names
     that share a word become one span."""
-    base = base_spans(text)
 
     def accepted(span: Column) -> Column:
         odds = F.lit(model.prior)
@@ -170,8 +189,24 @@ def all_spans(text: Column, model: SpanModel) -> Column:
     likely = F.filter(candidates(text), accepted)
     order = {kind: i for i, kind in enumerate(KINDS)}
     added = F.array_sort(F.transform(likely, lambda s: _span(s["kind"], s)), lambda a, b: _compare(a, b, order))
-    clear = lambda s: ~F.exists(base, lambda b: (s["start"] < b["end"]) & (b["start"] < s["end"]))
-    return F.concat(base, _joined(F.filter(added, clear)))
+    clear = lambda s, base: ~F.exists(base, lambda b: (s["start"] < b["end"]) & (b["start"] < s["end"]))
+    return _once(base_spans(text), lambda base: F.concat(base, _joined(F.filter(added, lambda s: clear(s, base)))))
+
+
+def all_spans(text: Column, model: SpanModel) -> Column:
+    """The spans of a text, by kind as listed and start."""
+
+    def add(done: Column, part: Column) -> Column:
+        return F.struct((done["at"] + F.length(part)).alias("at"), F.concat(done["starts"], F.array(done["at"])).alias("starts"))
+
+    def moved(part: Column, at: Column) -> Column:
+        place = lambda s: F.struct(s["kind"].alias("kind"), (s["start"] + at).alias("start"), (s["end"] + at).alias("end"))
+        return F.transform(_part_spans(part, model), place)
+
+    zero = F.struct(F.lit(0).cast("long").alias("at"), F.expr("CAST(array() AS array<bigint>)").alias("starts"))
+    found = _once(_parts(text), lambda parts: F.flatten(F.zip_with(parts, F.aggregate(parts, zero, add, lambda done: done["starts"]), moved)))
+    of_kind = lambda spans, kind: F.filter(spans, lambda s: s["kind"] == kind)
+    return _once(found, lambda spans: F.concat(*[of_kind(spans, kind) for kind in KINDS]))
 
 
 def _joined(spans: Column) -> Column:
@@ -198,11 +233,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     return docs.select("doc_id", all_spans(F.coalesce("text", F.lit("")), model).alias("spans"))
 
 
-def mask_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
-    """``docs`` with each span of ``text`` replaced by its kind in brackets and
-    ``n_chars`` brought up to date; other columns and null texts stay."""
-    text = F.coalesce(docs["text"], F.lit(""))
-    spans = F.array_sort(all_spans(text, model), lambda a, b: F.signum(a["start"] - b["start"]).cast("int"))
+def _masked(text: Column, model: SpanModel) -> Column:
+    spans = F.array_sort(_part_spans(text, model), lambda a, b: F.signum(a["start"] - b["start"]).cast("int"))
 
     def add(done: Column, span: Column) -> Column:
         start = F.greatest(span["start"], done["at"])
@@ -211,6 +243,12 @@ def mask_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
         return F.struct(F.greatest(span["end"], done["at"]).alias("at"), F.concat(done["text"], gap, label).alias("text"))
 
     rest = lambda done: F.concat(done["text"], F.substring(text, (done["at"] + 1).cast("int"), F.length(text)))
-    masked = F.aggregate(spans, F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text")), add, rest)
+    return F.aggregate(spans, F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text")), add, rest)
+
+
+def mask_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
+    """``docs`` with each span of ``text`` replaced by its kind in brackets and
+    ``n_chars`` brought up to date; other columns and null texts stay."""
+    masked = F.array_join(F.transform(_parts(docs["text"]), lambda part: _masked(part, model)), "")
     changed = docs.withColumn("text", F.when(docs["text"].isNotNull(), masked))
     return changed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else changed

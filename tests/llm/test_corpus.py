@@ -76,6 +76,22 @@ def test_personal_data_positions_and_masks(spark, nothing):
     assert personal_data.find_personal_data(nothing, personal_data.fit_span_model(nothing)).count() == 0
 
 
+def test_long_texts_are_searched_like_short_ones(spark):
+    # Made-up log lines; some end in a number, others go on in small letters.
+    lines = [f"10.0.{i % 250}.{i % 99}\n" if i % 3 else f"Dear Anna Miller{i % 7}, call +1 555 010 9{i:03} or a{i}@b.org " for i in range(3000)]
+    table = docs(spark, ["".join(lines), *lines])
+    model = personal_data.fit_span_model(table)
+    rows = {r.doc_id: r.spans for r in personal_data.find_personal_data(table, model).collect()}
+    at, expected = 0, []
+    for i, line in enumerate(lines):
+        expected += [(s.kind, s.start + at, s.end + at) for s in rows[i + 1]]
+        at += len(line)
+    order = {kind: i for i, kind in enumerate(personal_data.KINDS)}
+    assert list(map(tuple, rows[0])) == sorted(expected, key=lambda s: (order[s[0]], s[1])) and len(expected) >= 4000
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(table, model).collect()}
+    assert masked[0] == "".join(masked[i + 1] for i in range(len(lines)))
+
+
 def test_names_behind_capitalised_words(spark):
     # Made-up letters, among capitalised pairs that are no names.
     texts = ["Dear John Smith, hello", "Contact Anna Miller today", "Dear Mr. Peter Jones, hello", "name: Maria Stone", "Yesterday Dear Thomas Reed came"]
@@ -265,6 +281,18 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, scratch):
     assert [r.start for r in rows] == [sum(map(len, expected[:i])) for i in range(len(expected))]
 
 
+def test_token_ids_of_mixed_characters():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
+    encoder, tokenizer = token_files.WordEncoder(path), Tokenizer.from_file(path)
+    rng = random.Random(6)
+    parts = ["\u0130", "DED", "\u0131", ".", ",", " ", "\n", "\u03a3", "e\u0301", "J\u030c", "\u4e2d", "1", "'s", "\u1e9e", "\u0307", "\u0149", "a"]
+    texts = ["DED\u0130. \u0130!"] + ["".join(rng.choices(parts, k=rng.randrange(1, 9))) for _ in range(5000)]
+    for text in texts:
+        assert np.frombuffer(encoder.encode(text), encoder.kind).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
 def test_token_ids_of_capitals_with_combining_marks():
     from tokenizers import Tokenizer
 
