@@ -112,6 +112,10 @@ class RunContext:
 
     # ------------------------------------------------------------ facts
 
+    def given_facts_path(self) -> str:
+        """Where the stored fact table is."""
+        return tables.table_path(self.data_dir, "fato_vendas")
+
     def given_facts(self) -> DataFrame:
         return tables.conform_fact_columns(tables.read_fact_table(self.spark, self.data_dir))
 

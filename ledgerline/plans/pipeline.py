@@ -21,6 +21,7 @@ from ledgerline.operators import quality as Q
 from ledgerline.plans.context import RunContext
 from ledgerline.schemas import FACT_COLUMNS, FACT_SCHEMA
 from ledgerline.sources.report_csv import read_report_csv, write_report_csv
+from ledgerline.sources.versioned import KeyedTable
 
 log = logging.getLogger(__name__)
 
@@ -55,23 +56,20 @@ def extract_sources(ctx: RunContext, stage_engagement: bool = True) -> ExtractRe
     """Read both sources, clean them, write the stage tables (without names
     or raw CPFs) and count what each holds.
 
-    The sales lines are standardized once and written with their defect
-    flags; the rejected-file check and the clean stage both read that table,
-    so the text parsing is not repeated. Unusable lines reject their whole
-    export file; rejected files are counted and logged, the others go on."""
+    The sales lines are standardized and written once, with their defect flags.
+    That table is checked before it becomes visible. Unusable lines reject their
+    whole export file: rejected files are counted and logged, and left out when
+    the stage table is read."""
     eng_store = ctx.store("stage_engajamento")
     stage_engagement = stage_engagement or not eng_store.exists()
     check_sources(ctx, engagement=stage_engagement)
-    std_store = ctx.store("stage_padronizadas")
-    std_store.publish(ctx.standardized_sales.drop("nome_aluno", "cpf_aluno"))
-    standardized = std_store.read()
-    check = C.check_sales(standardized)
+    found: list[C.SalesCheck] = []
+    store = ctx.store("stage_transacoes")
+    store.publish(ctx.standardized_sales.drop("nome_aluno", "cpf_aluno"), check=lambda written: found.append(C.check_sales(written)))
+    check = found[0]
     if check.invalid_lines:
         log.warning("%d unusable lines reject %d export files", check.invalid_lines, check.rejected_files)
-    sales_store = ctx.store("stage_transacoes")
-    bad_files = standardized.filter("invalida").select("arquivo").distinct()
-    sales_store.publish(standardized.join(bad_files, "arquivo", "left_anti").select(*STAGE_SALES_COLUMNS))
-    sales = sales_store.read()
+    sales = C.accepted_lines(store.read(), STAGE_SALES_COLUMNS)
     if stage_engagement:
         eng_store.publish(ctx.clean_engagement)
     engagement = eng_store.read()
@@ -204,18 +202,20 @@ def read_report(ctx: RunContext) -> DataFrame | None:
 # ---------------------------------------------------------------- load
 
 
-def fact_store(ctx: RunContext):
-    return ctx.store("fato_vendas")
+def fact_store(ctx: RunContext) -> KeyedTable:
+    return KeyedTable(ctx.spark, ctx.path("fato_vendas"), "id_transacao", FACT_SCHEMA)
 
 
-def create_fact_table(ctx: RunContext, seed: DataFrame | None = None) -> DataFrame:
+def create_fact_table(ctx: RunContext, seed: str | None = None) -> DataFrame:
     """Create the typed fact table if absent, leaving an existing one and
-    its rows untouched. The first version is ``seed`` (the stored table
-    being taken over) or an empty table with the 14 fact columns."""
+    its rows untouched. It begins as the stored table at the path ``seed``,
+    which is read where it is, or empty."""
     store = fact_store(ctx)
     if not store.exists():
-        first = seed if seed is not None else ctx.spark.createDataFrame([], FACT_SCHEMA)
-        store.publish(first.select(*FACT_COLUMNS), done=ctx.spark.createDataFrame([], "arquivo string"))
+        if seed is None:
+            store.publish(ctx.spark.createDataFrame([], FACT_SCHEMA))
+        else:
+            store.adopt(seed)
     return store.read()
 
 
@@ -226,21 +226,18 @@ class LoadResult:
     version: int
 
 
-def load_facts(ctx: RunContext, report: DataFrame, seed: DataFrame | None = None, handled: DataFrame | None = None) -> LoadResult:
+def load_facts(ctx: RunContext, report: DataFrame, seed: str | None = None, handled: DataFrame | None = None) -> LoadResult:
     """Upsert each file's report rows into the fact table, in ascending
-    file order, and publish the result as a new version together with the
-    ledger of finished files: those of ``handled``, which may hold rejected
-    ones, or else of the report. Files with a repeated id load nothing; values
-    are conformed to the fact types first (overflow fails the load)."""
+    file order. Only these rows are written, as one set of changes, together
+    with the files that are now finished: those of ``handled``, which may hold
+    rejected ones, or else of the report. Files with a repeated id load nothing;
+    values are conformed to the fact types first (overflow fails the load)."""
     store = fact_store(ctx)
-    target = create_fact_table(ctx, seed)
-    done = store.read_done()
+    create_fact_table(ctx, seed)
     conformed = M.conform_types(report, keep=["arquivo"])
     loadable = M.loadable_rows(conformed)
-    merged = M.apply_files_in_order(target, conformed)
     files = (conformed if handled is None else handled).select("arquivo").distinct()
-    ledger = files if done is None else done.unionByName(files).distinct()
-    version = store.publish(merged, done=ledger)
+    version = store.publish_changes(M.latest_row_per_id(loadable, ["arquivo"]), done=files)
     return LoadResult(store.read(), loadable.count(), version)
 
 
@@ -300,8 +297,7 @@ def run_daily_batches(ctx: RunContext, unit: str = "month", stop_after: int | No
     staged once. A file enters the ledger in the same atomic step that
     publishes its table version. ``stop_after`` ends after that many runs
     (a planned stop)."""
-    seed = ctx.given_facts()
-    create_fact_table(ctx, seed)
+    create_fact_table(ctx, ctx.given_facts_path())
     done = fact_store(ctx).read_done()
     todo_lines = ctx.sales_lines if done is None else ctx.sales_lines.join(done, "arquivo", "left_anti")
     todo = RunContext(ctx.spark, ctx.data_dir, ctx.root, ctx.instant, todo_lines.select("arquivo").distinct())

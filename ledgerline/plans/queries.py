@@ -98,8 +98,8 @@ def create_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     table (created empty and typed when there is none) and read it back;
     running it again changes nothing."""
     ctx = RunContext(spark, data_dir)
-    PL.create_fact_table(ctx, ctx.given_facts())
-    return PL.create_fact_table(ctx, ctx.given_facts())
+    PL.create_fact_table(ctx, ctx.given_facts_path())
+    return PL.create_fact_table(ctx, ctx.given_facts_path())
 
 
 # ================================================================ raw sales lines
@@ -591,13 +591,12 @@ def _upsert_batch(report: DataFrame) -> DataFrame:
 
 
 def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the latest report row per id into the stored fact table and
-    publish the merged table as a new version."""
+    """Merge the latest report row per id into the stored fact table; only
+    these rows are written."""
     ctx, transform = _report(spark, data_dir)
-    batch = _upsert_batch(transform.report)
-    M.fail_on_repeated_ids(batch)
-    store = ctx.store("upsert")
-    store.publish(M.upsert_by_key(ctx.given_facts(), batch))
+    PL.create_fact_table(ctx, ctx.given_facts_path())
+    store = PL.fact_store(ctx)
+    store.publish_changes(_upsert_batch(transform.report))
     return store.read()
 
 
@@ -609,7 +608,7 @@ def upsert_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def _loaded(spark: SparkSession, data_dir: str, instant=None) -> tuple[RunContext, PL.LoadResult]:
     ctx = RunContext(spark, data_dir, instant=instant)
     transform = PL.build_sales_report(ctx)
-    return ctx, PL.load_facts(ctx, transform.report, seed=ctx.given_facts())
+    return ctx, PL.load_facts(ctx, transform.report, seed=ctx.given_facts_path())
 
 
 def load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -617,6 +616,15 @@ def load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _loaded(spark, data_dir)[1].facts
 
 
+def compact_fact_table(spark: SparkSession, data_dir: str, keep: int = 0) -> DataFrame:
+    """Load every accepted file, fold the changes into one complete version of
+    the fact table and remove what it supersedes; ``keep`` earlier versions stay
+    readable. Returns the table read back."""
+    ctx, _ = _loaded(spark, data_dir)
+    PL.fact_store(ctx).compact(keep)
+    return PL.final_facts(ctx)
+
+
 def monthly_revenue_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = _loaded(spark, data_dir)[1].facts
     return facts.groupBy("mes_referencia", "uf").agg(
@@ -678,7 +686,7 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = _ctx(spark, data_dir)
     extract = PL.extract_sources(ctx)
     transform = PL.build_sales_report(ctx, extract)
-    load = PL.load_facts(ctx, transform.report, seed=ctx.given_facts())
+    load = PL.load_facts(ctx, transform.report, seed=ctx.given_facts_path())
     audit = Q.audit_counts(load.facts).first()
     row = (
         extract.transacoes_extraidas,

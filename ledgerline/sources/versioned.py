@@ -11,8 +11,12 @@ A version is written to its own data folder first. It becomes visible only
 when its commit marker is created, which is a single atomic file creation.
 A failure while writing leaves an unreferenced folder and the previous
 version current. Readers take the highest committed version. Nothing is ever
-deleted or overwritten, so a reader never sees a partial version. One writer
-per root is assumed.
+overwritten, so a reader never sees a partial version. One writer per root is
+assumed.
+
+``KeyedTable`` also takes versions that hold only changed rows, so that a small
+load writes little however large the table is. Its ``compact`` folds them into
+a complete version and removes what that supersedes.
 """
 
 from __future__ import annotations
@@ -22,6 +26,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 log = logging.getLogger(__name__)
@@ -48,10 +53,23 @@ class _Fs:
             return []
         return [s.getPath().getName() for s in self.fs.listStatus(p)]
 
-    def create_new(self, *parts: str) -> None:
+    def create_new(self, *parts: str, text: str = "") -> None:
         # overwrite=False: fails if the marker exists, so a version is
         # committed at most once.
-        self.fs.create(self.path(*parts), False).close()
+        out = self.fs.create(self.path(*parts), False)
+        if text:
+            out.write(bytearray(text.encode()))
+        out.close()
+
+    def read_text(self, *parts: str) -> str:
+        source = self.fs.open(self.path(*parts))
+        try:
+            return bytes(source.readAllBytes()).decode()
+        finally:
+            source.close()
+
+    def delete(self, *parts: str) -> None:
+        self.fs.delete(self.path(*parts), True)
 
     def qualified(self, *parts: str) -> str:
         return self.fs.makeQualified(self.path(*parts)).toString()
@@ -109,12 +127,19 @@ class VersionedTable:
         df: DataFrame,
         done: DataFrame | None = None,
         writer: Callable[[DataFrame, str], None] | None = None,
+        check: Callable[[DataFrame], None] | None = None,
     ) -> int:
         """Write ``df`` (and an optional ledger) as the next version, then
         make it current in one step. ``writer`` writes a DataFrame to a new
-        folder; Parquet by default. Returns the new version number."""
+        folder; Parquet by default. ``check`` gets what was written; if it
+        raises, nothing is published. Returns the new version number."""
         version = (self.current_version() or 0) + 1
-        folder = f"{version:010d}-{uuid.uuid4().hex}"
+        return self._write_version(version, self._new_folder(version), df, done, writer, check)
+
+    def _new_folder(self, version: int) -> str:
+        return f"{version:010d}-{uuid.uuid4().hex}"
+
+    def _write_version(self, version: int, folder: str, df: DataFrame, done: DataFrame | None, writer=None, check=None) -> int:
         table_path = self._fs.qualified("data", folder, "table")
         if writer is None:
             df.write.mode("errorifexists").parquet(table_path)
@@ -122,11 +147,106 @@ class VersionedTable:
             writer(df, table_path)
         if done is not None:
             done.write.mode("errorifexists").parquet(self._fs.qualified("data", folder, "done"))
+        if check is not None:
+            check(self.spark.read.parquet(table_path))
         self._fs.create_new("_commits", folder)
         log.info("published version %d of %s", version, self.root)
         return version
 
 
+# Version folders that this process wrote. Only these are ever removed.
+_written: set[str] = set()
+
+
+class KeyedTable(VersionedTable):
+    """A table that is kept as a complete version and the rows changed since.
+
+    Rows replace those with the same ``key`` and are otherwise new. Reading
+    joins the changes to the complete version: while they are few, Spark sends
+    them to where the table's rows are instead of moving the table. Rows of the
+    complete version may repeat a key; changed rows may not. Columns are given
+    the names, order and types of ``schema``."""
+
+    _CHANGES, _ADOPTED = "-changes", "-adopted"
+
+    def __init__(self, spark: SparkSession, root: str, key: str, schema: T.StructType):
+        super().__init__(spark, root)
+        self.key = key
+        self.schema = schema
+
+    def _conform(self, df: DataFrame) -> DataFrame:
+        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
+
+    def _state(self, version: int | None = None) -> list[str]:
+        """The last complete version up to ``version`` and the changes since."""
+        names = [name for number, name in self._commits() if version is None or number <= version]
+        complete = [i for i, name in enumerate(names) if not name.endswith(self._CHANGES)]
+        return names[complete[-1] :] if complete else []
+
+    def _write_version(self, version: int, folder: str, df: DataFrame, done: DataFrame | None, writer=None, check=None) -> int:
+        _written.add(self._fs.qualified("data", folder))
+        return super()._write_version(version, folder, df, done, writer, check)
+
+    def adopt(self, path: str) -> int:
+        """Take a Parquet table over as the complete version, where it is. It is
+        never changed, and must not be changed by others either."""
+        version = (self.current_version() or 0) + 1
+        self._fs.create_new("_commits", self._new_folder(version) + self._ADOPTED, text=path)
+        return version
+
+    def publish_changes(self, rows: DataFrame, done: DataFrame | None = None) -> int:
+        """Publish rows that replace those with the same key, and the inputs
+        they finish. Earlier versions' files stay as they are."""
+        version = (self.current_version() or 0) + 1
+        folder = self._new_folder(version) + self._CHANGES
+        return self._write_version(version, folder, self._conform(rows).withColumn("_version", F.lit(version)), done)
+
+    def read(self, reader: Callable[[str], DataFrame] | None = None, version: int | None = None) -> DataFrame | None:
+        """The table as of ``version``, by default the newest one."""
+        names = self._state(version)
+        if not names:
+            return None
+        first = self._fs.read_text("_commits", names[0]) if names[0].endswith(self._ADOPTED) else self._fs.qualified("data", names[0], "table")
+        complete = self._conform((reader or self.spark.read.parquet)(first))
+        if len(names) == 1:
+            return complete
+        changes = self.spark.read.parquet(*[self._fs.qualified("data", name, "table") for name in names[1:]])
+        others = [c for c in complete.columns if c != self.key]
+        newest = changes.groupBy(self.key).agg(F.max_by(F.struct(*others), "_version").alias("_row"))
+        newest = newest.select(*[F.col(c if c == self.key else f"_row.{c}").alias(c) for c in complete.columns])
+        return complete.join(changes.select(self.key), self.key, "left_anti").select(*complete.columns).unionByName(newest)
+
+    def read_done(self) -> DataFrame | None:
+        """The finished inputs of the complete version and all changes since."""
+        names = [name for name in self._state() if "done" in self._fs.list_names("data", name)]
+        return self.spark.read.parquet(*[self._fs.qualified("data", name, "done") for name in names]).distinct() if names else None
+
+    def compact(self, keep: int = 0) -> list[str]:
+        """Fold all changes into one complete version, then remove what neither
+        it nor the ``keep`` versions before it need. If that stops midway, the
+        table reads the same, and the next call goes on.
+
+        Only folders that this process wrote are removed. Returns the others that
+        are superseded, written by earlier runs, for their owner to remove."""
+        if len(self._state()) > 1:
+            self.publish(self.read(), done=self.read_done())
+        versions = [number for number, _ in self._commits()]
+        needed = set(self._state(versions[-1 - keep] if len(versions) > keep else versions[0])) if versions else set()
+        oldest = min(needed, default="")
+        markers = self._fs.list_names("_commits")
+        left = []
+        for name in sorted({*markers, *self._fs.list_names("data")}):
+            if name >= oldest and name in markers:
+                continue
+            if self._fs.qualified("data", name) in _written:
+                # Without its marker a version is invisible before its files go.
+                self._fs.delete("_commits", name)
+                self._fs.delete("data", name)
+            elif not name.endswith(self._ADOPTED):
+                left.append(name)
+        return left
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a saved Parquet table; a missing or unreadable one reads as an
     empty table of ``schema`` with a logged warning instead of failing."""
