@@ -21,18 +21,42 @@ def is_json_object(c: ColumnOrName) -> Column:
     return F.json_object_keys(_col(c)).isNotNull()
 
 
-def has_member(c: ColumnOrName, name: str) -> Column:
+def has_member(c: ColumnOrName, name: str | Column) -> Column:
     """True when the JSON object text has the member, even with a null value."""
     return F.coalesce(F.array_contains(F.json_object_keys(_col(c)), F.lit(name)), F.lit(False))
 
 
+# The next number outside strings that is a whole JSON value, with what lies
+# before it.
+_NEXT_NUMBER = (
+    r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*+[,}\]])"
+)
+
+
 def record_fields(c: ColumnOrName, fields: list[str] | None = None) -> Column:
     """Struct of the named members of a JSON object as text: a string's
     content exactly, a number's literal, a nested value's JSON text; null when
-    the member is null or absent, and all null for a broken record."""
+    the member is null or absent. The struct is null unless the text is one
+    valid JSON object with nothing behind it.
+
+    Spark's parser renders numbers anew, so they are parsed as strings that
+    begin with a control character, which is taken off again."""
     fields = ENGAGEMENT_FIELDS if fields is None else fields
-    schema = "struct<" + ",".join(f"`{f}`:string" for f in fields) + ">"
-    return F.from_json(_col(c), schema, {"mode": "PERMISSIVE"})
+    schema = "array<struct<" + ",".join(f"`{f}`:string" for f in fields) + ">>"
+    marked = F.regexp_replace(_col(c), _NEXT_NUMBER, r'$1"\\u0001$2"')
+    # As the only item of an array, an object can't be followed by other text.
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    items = F.from_json(F.concat(F.lit("["), marked, F.lit("]")), schema, options)
+    mark = r'^\x01(?=[0-9-])|"\\u0001([^"]*+)"'
+
+    def unmarked(items: Column) -> Column:
+        item = F.get(items, F.lit(0))
+        texts = [F.when(item[f].contains("\x01") | item[f].contains("\\u0001"), F.regexp_replace(item[f], mark, "$1")).otherwise(item[f]) for f in fields]
+        return F.when((F.size(items) == 1) & item.isNotNull(), F.struct(*[text.alias(f) for text, f in zip(texts, fields)]))
+
+    # As the item of an array, the parsed text is computed once for all members.
+    return F.transform(F.array(items), unmarked)[0]
 
 
 def _non_empty(c: Column) -> Column:

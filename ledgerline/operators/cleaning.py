@@ -220,21 +220,22 @@ def engagement_fields(records: DataFrame, fields: list[str] | None = None) -> Da
     ``registro_invalido`` (true when the record is not a valid JSON object,
     its members then being null)."""
     fields = ENGAGEMENT_FIELDS if fields is None else fields
-    parsed = P.record_fields("registro", fields)
-    valid = P.is_json_object("registro")
-    return records.select(
+    # Unpacked from an array, so that filters and later columns don't parse again.
+    parsed = records.select("arquivo", "seq", F.explode(F.array(P.record_fields("registro", fields))).alias("_record"))
+    return parsed.select(
         "arquivo",
         "seq",
-        *[F.when(valid, parsed[f]).alias(f) for f in fields],
-        (~valid).alias("registro_invalido"),
+        *[F.col(f"_record.{f}").alias(f) for f in fields],
+        F.col("_record").isNull().alias("registro_invalido"),
     )
 
 
 def engagement_members_present(records: DataFrame, fields: list[str]) -> dict[str, bool]:
     """For each member name: does at least one valid record carry it (even
-    with a null value)? One aggregate over the records."""
-    row = records.agg(*[F.bool_or(P.has_member("registro", f)).alias(f) for f in fields]).first()
-    return {f: bool(row[f]) for f in fields}
+    with a null value)? The search ends at the first record that does."""
+    if not records.filter(F.forall(F.array(*map(F.lit, fields)), lambda f: P.has_member("registro", f))).isEmpty():
+        return dict.fromkeys(fields, True)
+    return {f: not records.filter(P.has_member("registro", f)).isEmpty() for f in fields}
 
 
 def standardize_engagement(fields: DataFrame) -> DataFrame:
