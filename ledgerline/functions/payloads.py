@@ -34,29 +34,44 @@ _NEXT_NUMBER = (
 )
 
 
+# Spark's parser renders numbers anew, so they are parsed as strings that begin
+# with a control character, which is taken off again.
+_MARK = r'^\x01(?=[0-9-])|"\\u0001([^"]*+)"'
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _parsed(c: Column, fields: list[str], kind: str) -> Column:
+    """Items of the JSON array [c], each of ``kind`` over a struct of the
+    members. As an item, a value can't be followed by other text."""
+    record = "struct<" + ",".join(f"`{f}`:string" for f in fields) + ">"
+    marked = F.regexp_replace(c, _NEXT_NUMBER, r'$1"\\u0001$2"')
+    return F.from_json(F.concat(F.lit("["), marked, F.lit("]")), kind.format(record), _STRICT)
+
+
+def _members(item: Column, fields: list[str]) -> Column:
+    """The parsed members with numbers as written; null for a null item."""
+    marked = lambda text: text.contains("\x01") | text.contains("\\u0001")
+    texts = [F.when(marked(item[f]), F.regexp_replace(item[f], _MARK, "$1")).otherwise(item[f]).alias(f) for f in fields]
+    return F.when(item.isNotNull(), F.struct(*texts))
+
+
 def record_fields(c: ColumnOrName, fields: list[str] | None = None) -> Column:
     """Struct of the named members of a JSON object as text: a string's
     content exactly, a number's literal, a nested value's JSON text; null when
     the member is null or absent. The struct is null unless the text is one
-    valid JSON object with nothing behind it.
-
-    Spark's parser renders numbers anew, so they are parsed as strings that
-    begin with a control character, which is taken off again."""
+    valid JSON object with nothing behind it."""
     fields = ENGAGEMENT_FIELDS if fields is None else fields
-    schema = "array<struct<" + ",".join(f"`{f}`:string" for f in fields) + ">>"
-    marked = F.regexp_replace(_col(c), _NEXT_NUMBER, r'$1"\\u0001$2"')
-    # As the only item of an array, an object can't be followed by other text.
-    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    items = F.from_json(F.concat(F.lit("["), marked, F.lit("]")), schema, options)
-    mark = r'^\x01(?=[0-9-])|"\\u0001([^"]*+)"'
-
-    def unmarked(items: Column) -> Column:
-        item = F.get(items, F.lit(0))
-        texts = [F.when(item[f].contains("\x01") | item[f].contains("\\u0001"), F.regexp_replace(item[f], mark, "$1")).otherwise(item[f]) for f in fields]
-        return F.when((F.size(items) == 1) & item.isNotNull(), F.struct(*[text.alias(f) for text, f in zip(texts, fields)]))
-
+    one = lambda items: F.when(F.size(items) == 1, _members(F.get(items, F.lit(0)), fields))
     # As the item of an array, the parsed text is computed once for all members.
-    return F.transform(F.array(items), unmarked)[0]
+    return F.transform(F.array(_parsed(_col(c), fields, "array<{}>")), one)[0]
+
+
+def array_records(c: ColumnOrName, fields: list[str] | None = None) -> Column:
+    """The objects of a JSON array, in order, each as by ``record_fields``; null
+    unless the text is one valid array of objects."""
+    fields = ENGAGEMENT_FIELDS if fields is None else fields
+    one = lambda items: F.when(F.size(items) == 1, F.transform(F.get(items, F.lit(0)), lambda item: _members(item, fields)))
+    return F.transform(F.array(_parsed(_col(c), fields, "array<array<{}>>")), one)[0]
 
 
 def _non_empty(c: Column) -> Column:

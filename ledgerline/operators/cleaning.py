@@ -270,11 +270,12 @@ def keep_last(df: DataFrame, keys: list[str], order: str) -> DataFrame:
     return df.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in others])
 
 
-def clean_engagement(records: DataFrame) -> DataFrame:
+def clean_engagement(fields: DataFrame) -> DataFrame:
     """Newest clean engagement per (cpf_padronizado, mes_referencia):
     cpf_padronizado, mes_referencia, horas_assistidas, percentual_conclusao,
-    seq. Cleaning happens before de-duplication."""
-    rows = drop_null_keys(standardize_engagement(engagement_fields(records)))
+    seq, from the members of the records. Cleaning happens before
+    de-duplication."""
+    rows = drop_null_keys(standardize_engagement(fields))
     latest = keep_last(rows, ["cpf_padronizado", "mes_referencia"], "seq")
     return latest.select("cpf_padronizado", "mes_referencia", "horas_assistidas", "percentual_conclusao", "seq")
 

@@ -33,6 +33,7 @@ class RunContext:
     instant: datetime | str | None = None
     files: DataFrame | None = field(default=None, repr=False)
     lines: DataFrame | None = field(default=None, repr=False)
+    members: DataFrame | None = field(default=None, repr=False)
 
     def __post_init__(self):
         self.instant = parse_instant(self.instant)
@@ -74,7 +75,16 @@ class RunContext:
 
     @cached_property
     def engagement_fields(self) -> DataFrame:
-        return C.engagement_fields(self.engagement_records)
+        """Members of the engagement records: ``members`` when given, else of the
+        engajamento table."""
+        return C.engagement_fields(self.engagement_records) if self.members is None else self.members
+
+    def engagement_members_present(self, names: list[str]) -> dict[str, bool]:
+        """Which members at least one record carries; of given ``members``,
+        which have a value."""
+        if self.members is None:
+            return C.engagement_members_present(self.engagement_records, names)
+        return {name: not self.members.filter(F.col(name).isNotNull()).isEmpty() for name in names}
 
     @cached_property
     def engagement_rows(self) -> DataFrame:
@@ -83,7 +93,7 @@ class RunContext:
 
     @cached_property
     def clean_engagement(self) -> DataFrame:
-        return C.clean_engagement(self.engagement_records)
+        return C.clean_engagement(self.engagement_fields)
 
     # ------------------------------------------------------------ lookups
 
@@ -121,11 +131,11 @@ class RunContext:
 
     def for_files(self, files: DataFrame) -> RunContext:
         """The same run restricted to some export files, sharing stores."""
-        return RunContext(self.spark, self.data_dir, self.root, self.instant, files, self.lines)
+        return RunContext(self.spark, self.data_dir, self.root, self.instant, files, self.lines, self.members)
 
     def for_lines(self, lines: DataFrame) -> RunContext:
         """The same run over given raw sales lines, sharing stores."""
-        return RunContext(self.spark, self.data_dir, self.root, self.instant, None, lines)
+        return RunContext(self.spark, self.data_dir, self.root, self.instant, None, lines, self.members)
 
 
 def export_date(arquivo: str = "arquivo") -> F.Column:

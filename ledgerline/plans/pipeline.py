@@ -48,7 +48,7 @@ def check_sources(ctx: RunContext, engagement: bool = True) -> None:
     columns = C.rename_aliases(ctx.sales_lines.limit(0)).columns
     C.require_columns(columns, ["id_transacao", "cpf_aluno", "data_transacao", "valor", "curso", "cep_cobranca"], "transacoes")
     if engagement:
-        present = C.engagement_members_present(ctx.engagement_records, ["cpf_aluno", "mes_referencia"])
+        present = ctx.engagement_members_present(["cpf_aluno", "mes_referencia"])
         C.require_columns([k for k, v in present.items() if v], ["cpf_aluno", "mes_referencia"], "engajamento")
 
 
@@ -300,7 +300,7 @@ def run_daily_batches(ctx: RunContext, unit: str = "month", stop_after: int | No
     create_fact_table(ctx, ctx.given_facts_path())
     done = fact_store(ctx).read_done()
     todo_lines = ctx.sales_lines if done is None else ctx.sales_lines.join(done, "arquivo", "left_anti")
-    todo = RunContext(ctx.spark, ctx.data_dir, ctx.root, ctx.instant, todo_lines.select("arquivo").distinct())
+    todo = ctx.for_files(todo_lines.select("arquivo").distinct())
     runs = planned_runs(todo, unit)
     results = []
     stage_engagement = not ctx.store("stage_engajamento").exists()

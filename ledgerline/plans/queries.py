@@ -22,6 +22,8 @@ from ledgerline.plans.context import RunContext, export_date
 from ledgerline.schemas import FACT_COLUMNS, OPTIONAL_ENGAGEMENT_FIELDS, RAW_SALES_COLUMNS
 from ledgerline.session import parse_instant
 from ledgerline.sources import tables
+from ledgerline.sources.delimited import read_delimited_exports
+from ledgerline.sources.json_exports import read_json_exports
 
 # ================================================================ fact table
 
@@ -714,6 +716,22 @@ def run_daily_batches(spark: SparkSession, data_dir: str, unit: str = "year") ->
     return PL.final_facts(ctx)
 
 
+def run_from_export_files(
+    spark: SparkSession, data_dir: str, sales_path: str, engagement_path: str, unit: str = "year", name_from: str = "file"
+) -> DataFrame:
+    """The daily job from folders of raw export files, sales as CSV and
+    engagement as JSON, to the final fact table. ``data_dir`` holds the fact
+    table, the saved lookups and the recorded answers."""
+    ctx = RunContext(
+        spark,
+        data_dir,
+        lines=read_delimited_exports(spark, sales_path, name_from=name_from),
+        members=read_json_exports(spark, engagement_path, name_from=name_from),
+    )
+    PL.run_daily_batches(ctx, unit=unit)
+    return PL.final_facts(ctx)
+
+
 def resume_daily_batches(spark: SparkSession, data_dir: str, unit: str = "year", stop_after: int = 1) -> DataFrame:
     """Stop after ``stop_after`` runs, then resume from the ledger of
     finished files in the same working folder; returns the final table."""

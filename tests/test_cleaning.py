@@ -74,7 +74,7 @@ def test_latest_report_of_each_student_and_month(spark):
         rows.append(("e.json", seq, json.dumps(record)))
         expected[f"555.000.111-2{student}", f"2021-0{month}"] = None if hours is None else Decimal(str(hours))
     random.shuffle(rows)
-    out = C.clean_engagement(records(spark, rows)).collect()
+    out = C.clean_engagement(C.engagement_fields(records(spark, rows))).collect()
     assert {(r["cpf_padronizado"], r["mes_referencia"]): r["horas_assistidas"] for r in out} == expected
 
 
