@@ -29,6 +29,10 @@ from ledgerline.schemas import MAX_ATTEMPTS, RETRYABLE_STATUSES
 log = logging.getLogger(__name__)
 
 
+# Asks a service for a key: (status, body).
+Fetch = Callable[[str], tuple[int, str]]
+
+
 class LookupFailure(RuntimeError):
     """A needed key could not be resolved; nothing must be published."""
 
@@ -51,6 +55,16 @@ def missing_keys(keys: DataFrame, saved: DataFrame, key: str) -> DataFrame:
     return keys.join(saved.select(key), key, "left_anti")
 
 
+def missing_lookup_keys(clean_sales: DataFrame, addresses: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Postal codes (tipo 'cep') and years (tipo 'ano', as text) of the clean
+    sales that the saved lookups lack, from one scan of the sales."""
+    entry = lambda tipo, chave: F.struct(F.lit(tipo).alias("tipo"), chave.cast("string").alias("chave"))
+    both = F.array(entry("cep", F.col("cep_cobranca")), entry("ano", F.year("data_transacao")))
+    keys = clean_sales.select(F.explode(both).alias("_key")).select("_key.*").dropna().distinct()
+    saved = addresses.select(entry("cep", F.col("cep")).alias("_key")).unionByName(holidays.select(entry("ano", F.col("ano")).alias("_key")))
+    return keys.join(saved.select("_key.*"), ["tipo", "chave"], "left_anti")
+
+
 # ---------------------------------------------------------------- answers
 
 
@@ -100,7 +114,7 @@ def decide_attempts(
 
 def request_answers(
     keys: DataFrame,
-    fetch: Callable[[str], tuple[int, str]],
+    fetch: Fetch,
     partitions: int = 4,
     max_attempts: int = MAX_ATTEMPTS,
     retryable: list[int] | None = None,
@@ -140,7 +154,7 @@ def request_answers(
     return keys.select("chave").repartition(partitions).mapInPandas(ask, schema)
 
 
-def http_fetcher(url_template: str, timeout_seconds: float = 10.0) -> Callable[[str], tuple[int, str]]:
+def http_fetcher(url_template: str, timeout_seconds: float = 10.0) -> Fetch:
     """``fetch`` for ``request_answers``: GET ``url_template.format(key)``.
     Retries are done by the caller, so the HTTP client does none."""
 
@@ -277,6 +291,7 @@ __all__ = [
     "holiday_answers",
     "http_fetcher",
     "missing_keys",
+    "missing_lookup_keys",
     "request_answers",
     "resolve_addresses",
     "resolve_holidays",

@@ -148,6 +148,37 @@ def refresh_lookups(ctx: RunContext, clean_sales: DataFrame) -> LookupResult:
     return LookupResult(addresses, holidays, new_addr, new_years)
 
 
+def refresh_lookups_by_fetch(
+    ctx: RunContext, clean_sales: DataFrame, fetch_address: L.Fetch, fetch_holidays: L.Fetch, **requests
+) -> DataFrame:
+    """Extend and publish both lookups by asking live services, through the
+    given functions (such as ``lookups.http_fetcher``), for the keys that they
+    lack. Returns one row per request: tipo, chave, tentativa, status.
+
+    All answers are written before they are judged, so no later step asks
+    again. If a key of either lookup fails, neither is published, and the next
+    refresh asks for all of them anew. ``requests`` are options of
+    ``lookups.request_answers``. A task that is lost with its executor repeats
+    its own requests."""
+    saved_addr, saved_hol = ctx.saved_addresses(), ctx.saved_holidays()
+    keys = ctx.store("chaves_faltantes")
+    keys.publish(L.missing_lookup_keys(clean_sales, saved_addr, saved_hol))
+    missing = keys.read()
+    asked = {}
+    for tipo, fetch in (("cep", fetch_address), ("ano", fetch_holidays)):
+        asked[tipo] = ctx.store(f"respostas_{tipo}")
+        asked[tipo].publish(L.request_answers(missing.filter(F.col("tipo") == tipo), fetch, **requests))
+    of = lambda tipo, name: missing.filter(F.col("tipo") == tipo).select(F.col("chave").alias(name))
+    addresses = L.resolve_addresses(of("cep", "cep"), asked["cep"].read())
+    holidays = L.resolve_holidays(of("ano", "ano"), asked["ano"].read())
+    L.fail_on_unresolved(addresses, "cep", "postal codes")
+    L.fail_on_unresolved(holidays, "ano", "holiday years")
+    _publish_extended(ctx, "ceps", saved_addr, addresses)
+    _publish_extended(ctx, "feriados", saved_hol, holidays)
+    log = [answers.read().select(F.lit(tipo).alias("tipo"), "chave", "tentativa", "status") for tipo, answers in asked.items()]
+    return log[0].unionByName(log[1])
+
+
 # ---------------------------------------------------------------- transform
 
 

@@ -17,6 +17,7 @@ from ledgerline.operators import enrich as E
 from ledgerline.operators import lookups as L
 from ledgerline.operators import merge as M
 from ledgerline.operators import quality as Q
+from ledgerline.operators.lookups import Fetch
 from ledgerline.plans import pipeline as PL
 from ledgerline.plans.context import RunContext, export_date
 from ledgerline.schemas import FACT_COLUMNS, OPTIONAL_ENGAGEMENT_FIELDS, RAW_SALES_COLUMNS
@@ -239,11 +240,7 @@ def missing_lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postal codes (tipo 'cep') and years (tipo 'ano') of the clean sales
     that the saved lookups lack."""
     ctx = _ctx(spark, data_dir)
-    ceps = L.missing_keys(L.distinct_postal_codes(ctx.clean_sales), ctx.saved_addresses(), "cep")
-    years = L.missing_keys(L.distinct_years(ctx.clean_sales), ctx.saved_holidays(), "ano")
-    return ceps.select(F.lit("cep").alias("tipo"), F.col("cep").alias("chave")).unionByName(
-        years.select(F.lit("ano").alias("tipo"), F.col("ano").cast("string").alias("chave"))
-    )
+    return L.missing_lookup_keys(ctx.clean_sales, ctx.saved_addresses(), ctx.saved_holidays())
 
 
 def join_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -489,6 +486,15 @@ def refresh_holiday_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return PL.refresh_holiday_lookup(ctx, ctx.clean_sales)
 
 
+def refresh_lookups_by_fetch(
+    spark: SparkSession, data_dir: str, fetch_address: Fetch, fetch_holidays: Fetch, backoff_seconds: float = 1.0
+) -> DataFrame:
+    """Refresh both lookups by asking the given functions for what they lack;
+    returns the log of requests."""
+    ctx = _ctx(spark, data_dir)
+    return PL.refresh_lookups_by_fetch(ctx, ctx.clean_sales, fetch_address, fetch_holidays, backoff_seconds=backoff_seconds)
+
+
 def publish_lookup_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the refreshed address lookup as the next version and read
     the newest complete version back."""
@@ -722,12 +728,12 @@ def run_from_export_files(
     """The daily job from folders of raw export files, sales as CSV and
     engagement as JSON, to the final fact table. ``data_dir`` holds the fact
     table, the saved lookups and the recorded answers."""
-    ctx = RunContext(
-        spark,
-        data_dir,
-        lines=read_delimited_exports(spark, sales_path, name_from=name_from),
-        members=read_json_exports(spark, engagement_path, name_from=name_from),
-    )
+    ctx = RunContext(spark, data_dir)
+    # Every file is read once, by one task; the runs read tables.
+    lines, members = ctx.store("linhas_lidas"), ctx.store("registros_lidos")
+    lines.publish(read_delimited_exports(spark, sales_path, name_from=name_from))
+    members.publish(read_json_exports(spark, engagement_path, name_from=name_from))
+    ctx = RunContext(spark, data_dir, ctx.root, ctx.instant, lines=lines.read(), members=members.read())
     PL.run_daily_batches(ctx, unit=unit)
     return PL.final_facts(ctx)
 

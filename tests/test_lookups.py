@@ -1,9 +1,13 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.functions.payloads import address_fields
 from ledgerline.operators import enrich as E
 from ledgerline.operators import lookups as L
+from ledgerline.plans import pipeline as PL
+from ledgerline.plans.context import RunContext
 
 ANSWERS = "chave string, tentativa int, status int, corpo string"
 
@@ -118,3 +122,41 @@ def test_only_text_members_name_an_address(spark):
     df = spark.createDataFrame([(b,) for b in bodies], "corpo string")
     out = [tuple(r[0]) for r in df.select(address_fields("corpo")).collect()]
     assert out == [("Porto Claro", "QX", None), (None, None, None), (None, None, None)]
+
+
+def stub_service(log, answers):
+    """Answers made up for the tests; writes a line per request to a file."""
+    asked = {}
+
+    def fetch(key):
+        with open(log, "a") as out:
+            out.write(f"{key}\n")
+        asked[key] = asked.get(key, 0) + 1
+        return answers(key)[asked[key] - 1]
+
+    return fetch
+
+
+def test_refresh_by_fetch_asks_for_missing_keys_once(spark, small_dir, scratch):
+    ctx = RunContext(spark, small_dir)
+    sales = ctx.clean_sales.select("cep_cobranca", "data_transacao").limit(200).cache()
+    saved = {r.cep for r in ctx.saved_addresses().collect()}
+    needed = {r.cep_cobranca for r in sales.collect()} - saved
+    log = os.path.join(scratch, "log")
+    odd = sorted(needed)[:2]
+    found = (200, '{"city": "X", "state": "SP"}')
+    address = stub_service(log, lambda cep: [(503, ""), found] if cep == odd[0] else [(404, "")] if cep == odd[1] else [found])
+    days = [(200, '[{"date": "2024-01-01"}]')]
+    # One key fails: nothing is published, of the other lookup neither.
+    failing = stub_service(log, lambda _: [(400, "")])
+    with pytest.raises(L.LookupFailure):
+        PL.refresh_lookups_by_fetch(ctx, sales, address, failing, backoff_seconds=0)
+    assert not ctx.store("ceps").exists() and not ctx.store("feriados").exists()
+    open(log, "w").close()
+    requests = PL.refresh_lookups_by_fetch(ctx, sales, address, stub_service(log, lambda _: days), backoff_seconds=0)
+    ceps = [tuple(r)[1:] for r in requests.collect() if r.tipo == "cep"]
+    assert sorted(ceps) == sorted([(c, 1, 503 if c == odd[0] else 404 if c == odd[1] else 200) for c in needed] + [(odd[0], 2, 200)])
+    with open(log) as source:
+        assert len(source.readlines()) == requests.count()
+    assert {tuple(r) for r in ctx.saved_addresses().collect() if r.cep in odd} == {(odd[0], "X", "SP", None), (odd[1], None, None, None)}
+    assert PL.refresh_lookups_by_fetch(ctx, sales, failing, failing, backoff_seconds=0).count() == 0
