@@ -9,7 +9,7 @@ union) and published as a new version.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -128,3 +128,24 @@ def upsert_change_counts(target: DataFrame, batch: DataFrame) -> DataFrame:
         kept.cast("bigint").alias("inalterados"),
         (kept + F.count_if(in_batch)).cast("bigint").alias("total_final"),
     )
+
+
+def load_history(target: DataFrame, loadable: DataFrame) -> DataFrame:
+    """What loading the files one by one, in ascending order, does to the
+    target: per arquivo, ids_novos, ids_alterados and ids_regravados (absent
+    before, there with other content, with the same) and ``acrescimo``, by how
+    many rows the table grows. Content is all columns but the processing time; an
+    id with several rows before counts as changed."""
+    content = F.struct(*[c for c in FACT_COLUMNS if c not in ("id_transacao", "data_processamento_utc")])
+    stored = target.groupBy("id_transacao").agg(F.count("*").alias("_rows"), F.first(content).alias("_stored"))
+    earlier = F.lag("_content").over(Window.partitionBy("id_transacao").orderBy("arquivo"))
+    rows = loadable.select("arquivo", "id_transacao", content.alias("_content")).withColumn("_earlier", earlier)
+    rows = rows.join(stored, "id_transacao", "left")
+    before = F.when(F.col("_earlier").isNotNull(), 1).otherwise(F.coalesce("_rows", F.lit(0)))
+    same = (before == 1) & F.col("_content").eqNullSafe(F.coalesce("_earlier", "_stored"))
+    return rows.groupBy("arquivo").agg(
+        F.count_if(before == 0).alias("ids_novos"),
+        F.count_if((before > 0) & ~same).alias("ids_alterados"),
+        F.count_if(same).alias("ids_regravados"),
+        F.sum(1 - before).alias("acrescimo"),
+    )

@@ -22,7 +22,8 @@ def _norm(v):
     if isinstance(v, decimal.Decimal):
         return str(v.normalize()) if v == v.to_integral() else format(v.normalize(), "f")
     if isinstance(v, dt.datetime):
-        return v.astimezone(dt.timezone.utc).isoformat() if v.tzinfo else v.isoformat()
+        # Spark gives instants in the machine's own time zone.
+        return v.astimezone(dt.timezone.utc).isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
     if isinstance(v, list | tuple):

@@ -10,8 +10,9 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.operators import cleaning as C
 from ledgerline.operators import enrich as E
@@ -272,6 +273,32 @@ def load_facts(ctx: RunContext, report: DataFrame, seed: str | None = None, hand
     return LoadResult(store.read(), loadable.count(), version)
 
 
+_HISTORY_COUNTS = ["linhas", "ids_novos", "ids_alterados", "ids_regravados"]
+HISTORY_SCHEMA = T.StructType(
+    [T.StructField("versao", T.LongType()), T.StructField("arquivo", T.StringType()), *[T.StructField(c, T.LongType()) for c in _HISTORY_COUNTS]]
+)
+
+
+def history_store(ctx: RunContext) -> KeyedTable:
+    return KeyedTable(ctx.spark, ctx.path("fato_historico"), "versao", HISTORY_SCHEMA)
+
+
+def record_history(ctx: RunContext, report: DataFrame) -> None:
+    """Add to the fact table's history what loading the report's files, one
+    after the other, will do to it. To be called before ``load_facts``. The
+    history has a table of its own, so compacting the facts doesn't shorten it."""
+    store, target = history_store(ctx), create_fact_table(ctx)
+    if not store.exists():
+        start = target.agg(F.lit(0).alias("versao"), F.lit(None).alias("arquivo"), F.count("*").alias("linhas"))
+        store.publish(start.select("*", *[F.lit(0).alias(c) for c in _HISTORY_COUNTS[1:]]))
+    last = store.read().agg(F.max(F.struct("versao", "linhas")).alias("last")).first()["last"]
+    files = M.load_history(target, M.loadable_rows(M.conform_types(report, keep=["arquivo"])))
+    # One row per export file, so a single task can number them.
+    order = Window.orderBy("arquivo")
+    rows = files.withColumn("versao", F.row_number().over(order) + last["versao"])
+    store.publish_changes(rows.withColumn("linhas", F.sum("acrescimo").over(order) + last["linhas"]))
+
+
 # ---------------------------------------------------------------- audit
 
 

@@ -205,6 +205,81 @@ FROM clean
 WHERE CAST(strptime(regexp_extract(arquivo, '_([0-9]{{8}})_', 1), '%Y%m%d') AS DATE) - data_transacao >= 2"""
 
 # Query name -> reference statement.
+# The last line of each sale, in file order.
+_LATEST_CTES = f"""{_SALES_CTES}, {_ENGAGEMENT_CTES},
+latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id_transacao ORDER BY arquivo DESC, linha DESC) AS rn FROM clean)
+  WHERE rn = 1),
+months AS (
+  SELECT * FROM eng WHERE regexp_full_match(mes_referencia, '[0-9]{{4}}-(0[1-9]|1[0-2])'))"""
+
+COHORT_RETENTION_SQL = f"""WITH {_LATEST_CTES},
+students AS (SELECT cpf_padronizado, min(mes_referencia) AS coorte FROM latest GROUP BY 1)
+SELECT coorte, CAST(date_diff('month', CAST(coorte || '-01' AS DATE), CAST(mes_referencia || '-01' AS DATE)) AS INTEGER) AS meses_desde,
+       (SELECT count(*) FROM students t WHERE t.coorte = s.coorte) AS alunos, count(*) AS ativos,
+       CAST(sum(horas_assistidas) AS DECIMAL(22,2)) AS horas
+FROM months JOIN students s USING (cpf_padronizado)
+WHERE horas_assistidas > 0 AND mes_referencia >= coorte GROUP BY ALL"""
+
+COURSE_ENGAGEMENT_SQL = f"""WITH {_LATEST_CTES},
+named AS (SELECT * REPLACE (nullif(nfc_normalize(lower({_trim('curso')})), '') AS curso) FROM latest),
+sold AS (
+  SELECT curso, count(*) AS vendas, CAST(sum(valor) AS DECIMAL(22,2)) AS receita, count(DISTINCT cpf_padronizado) AS alunos
+  FROM named GROUP BY curso),
+studied AS (
+  SELECT curso, count(*) AS alunos_mes, sum(horas_assistidas) AS horas, avg(percentual_conclusao) AS conclusao
+  FROM (SELECT DISTINCT curso, cpf_padronizado, mes_referencia FROM named) JOIN eng USING (cpf_padronizado, mes_referencia)
+  GROUP BY curso)
+SELECT sold.curso, vendas, receita, alunos, coalesce(alunos_mes, 0) AS alunos_mes,
+       CAST(coalesce(horas, 0) AS DECIMAL(22,2)) AS horas_total, conclusao AS conclusao_media
+FROM sold LEFT JOIN studied ON sold.curso IS NOT DISTINCT FROM studied.curso"""
+
+REVENUE_RESTATEMENTS_SQL = f"""WITH {_SALES_CTES},
+lines_by_month AS (
+  SELECT *, substr(regexp_extract(arquivo, '_([0-9]{{8}})_', 1), 1, 4) || '-' || substr(regexp_extract(arquivo, '_([0-9]{{8}})_', 1), 5, 2) AS mes
+  FROM clean),
+known AS (
+  SELECT m.mes AS mes_exportacao, l.mes_referencia, l.valor
+  FROM (SELECT DISTINCT mes FROM lines_by_month) m JOIN lines_by_month l ON l.mes <= m.mes
+  QUALIFY row_number() OVER (PARTITION BY m.mes, l.id_transacao ORDER BY l.arquivo DESC, l.linha DESC) = 1),
+firsts AS (SELECT mes_referencia, min(mes) AS primeiro FROM lines_by_month GROUP BY 1),
+grid AS (SELECT mes_referencia, mes AS mes_exportacao FROM firsts JOIN (SELECT DISTINCT mes FROM lines_by_month) ON mes >= primeiro),
+totals AS (
+  SELECT g.mes_referencia, g.mes_exportacao, count(k.mes_referencia) AS vendas, CAST(sum(k.valor) AS DECIMAL(22,2)) AS receita
+  FROM grid g LEFT JOIN known k USING (mes_referencia, mes_exportacao) GROUP BY 1, 2)
+SELECT *, coalesce(receita, 0) - coalesce(lag(receita) OVER (PARTITION BY mes_referencia ORDER BY mes_exportacao), 0) AS variacao FROM totals"""
+
+STUDENT_TOTALS_SQL = f"""WITH {_LATEST_CTES},
+bought AS (
+  SELECT cpf_padronizado, count(*) AS compras, CAST(sum(valor) AS DECIMAL(22,2)) AS gasto,
+         min(data_transacao) AS primeira_compra, max(data_transacao) AS ultima_compra
+  FROM latest GROUP BY 1),
+studied AS (
+  SELECT cpf_padronizado, count(*) FILTER (horas_assistidas > 0) AS meses_ativos,
+         max(mes_referencia) FILTER (horas_assistidas > 0) AS ultimo_mes_ativo, sum(horas_assistidas) AS horas
+  FROM months GROUP BY 1)
+SELECT coalesce(compras, 0) AS compras, gasto, primeira_compra, ultima_compra, coalesce(meses_ativos, 0) AS meses_ativos,
+       ultimo_mes_ativo, CAST(coalesce(horas, 0) AS DECIMAL(22,2)) AS horas_total
+FROM bought FULL JOIN studied USING (cpf_padronizado)"""
+
+REPAIRED_FACTS_SQL = rf"""
+SELECT * REPLACE (CASE WHEN regexp_full_match(cpf_aluno, '\*{{3}}\.[0-9]{{3}}\.[0-9]{{3}}-\*{{2}}') THEN cpf_aluno ELSE {_mask('cpf_aluno')} END AS cpf_aluno)
+FROM fato_vendas
+QUALIFY row_number() OVER (PARTITION BY id_transacao ORDER BY data_processamento_utc DESC) = 1"""
+
+CURRENT_FACT_ENGAGEMENT_SQL = f"""WITH {_LATEST_CTES},
+joined AS (
+  SELECT f.*, l.cpf_padronizado IS NOT NULL AS conhecido, e.horas_assistidas AS horas, e.percentual_conclusao AS percentual
+  FROM fato_vendas f LEFT JOIN latest l USING (id_transacao)
+  LEFT JOIN eng e ON e.cpf_padronizado = l.cpf_padronizado AND e.mes_referencia = f.mes_referencia)
+SELECT * EXCLUDE (conhecido, horas, percentual) REPLACE (
+  CASE WHEN conhecido THEN horas ELSE horas_assistidas END AS horas_assistidas,
+  CASE WHEN conhecido THEN percentual ELSE percentual_conclusao END AS percentual_conclusao,
+  CASE WHEN conhecido AND (horas IS DISTINCT FROM horas_assistidas OR percentual IS DISTINCT FROM percentual_conclusao)
+       THEN TIMESTAMPTZ '2026-01-01 00:00:00+00' ELSE data_processamento_utc END AS data_processamento_utc)
+FROM joined"""
+
 ORACLE_SQL = {
     "count_facts": FACT_ROW_COUNT_SQL,
     "find_duplicate_keys": REPEATED_FACT_IDS_SQL,
@@ -228,4 +303,8 @@ ORACLE_SQL = {
     "sales_with_engagement": SALES_WITH_ENGAGEMENT_SQL,
     "engagement_coverage_by_month": ENGAGEMENT_COVERAGE_SQL,
     "late_sales": LATE_SALES_SQL,
+    "engagement_retention_by_cohort": COHORT_RETENTION_SQL,
+    "course_engagement_report": COURSE_ENGAGEMENT_SQL,
+    "revenue_restatements": REVENUE_RESTATEMENTS_SQL,
+    "refresh_fact_engagement": CURRENT_FACT_ENGAGEMENT_SQL,
 }

@@ -211,10 +211,11 @@ class KeyedTable(VersionedTable):
         if len(names) == 1:
             return complete
         changes = self.spark.read.parquet(*[self._fs.qualified("data", name, "table") for name in names[1:]])
-        others = [c for c in complete.columns if c != self.key]
-        newest = changes.groupBy(self.key).agg(F.max_by(F.struct(*others), "_version").alias("_row"))
-        newest = newest.select(*[F.col(c if c == self.key else f"_row.{c}").alias(c) for c in complete.columns])
-        return complete.join(changes.select(self.key), self.key, "left_anti").select(*complete.columns).unionByName(newest)
+        newest = changes
+        if len(names) > 2:
+            last = changes.groupBy(self.key).agg(F.max("_version").alias("_version"))
+            newest = changes.join(last, [self.key, "_version"], "left_semi")
+        return complete.join(changes.select(self.key), self.key, "left_anti").select(*complete.columns).unionByName(newest.select(*complete.columns))
 
     def read_done(self) -> DataFrame | None:
         """The finished inputs of the complete version and all changes since."""
