@@ -90,12 +90,12 @@ def test_keep_last_ignores_storage_order(spark):
 
 def test_engagement_fields_text_and_invalid_flag(spark):
     rows = [
-        ("e", 1, '{"cpf_aluno": 12345678909, "mes_referencia": " 2024-01", "horas_assistidas": 7.3, "dispositivo": {"so": "x"}}'),
+        ("e", 1, '{"cpf_aluno": 48291736500, "mes_referencia": " 2024-01", "horas_assistidas": 7.3, "dispositivo": {"so": "x"}}'),
         ("e", 2, '{"cpf_aluno": "1'),
     ]
     out = C.engagement_fields(records(spark, rows)).orderBy("seq").collect()
     assert (out[0]["cpf_aluno"], out[0]["mes_referencia"], out[0]["horas_assistidas"], out[0]["percentual_conclusao"]) == (
-        "12345678909", " 2024-01", "7.3", None,
+        "48291736500", " 2024-01", "7.3", None,
     )
     assert out[0]["registro_invalido"] is False
     assert out[1]["registro_invalido"] is True and out[1]["cpf_aluno"] is None
@@ -104,7 +104,7 @@ def test_engagement_fields_text_and_invalid_flag(spark):
 def test_record_members_keep_their_literals(spark):
     # Made-up records, some of them broken on purpose.
     cases = {
-        '{"horas_assistidas": 1.50, "cpf_aluno": 12345678909}': ("1.50", "12345678909"),
+        '{"horas_assistidas": 1.50, "cpf_aluno": 48291736500}': ("1.50", "48291736500"),
         '{"cpf_aluno": "a, 2.50 \\"3.10\\"", "horas_assistidas" : -1e2 }': ("-1e2", 'a, 2.50 "3.10"'),
         '{"cpf_aluno": ":5", "horas_assistidas": {"k": [1.50, "x"]}}': ('{"k":[1.50,"x"]}', ":5"),
         '{"outro": 1}': (None, None),

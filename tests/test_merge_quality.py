@@ -13,8 +13,8 @@ T0 = datetime(2025, 1, 1)  # naive: the session time zone is UTC
 T1 = datetime(2026, 1, 1)
 
 
-def fact(i, cpf="***.456.789-**", mes="2024-01", valor="10.00", ts=T0, curso="c"):
-    return (i, cpf, date(2024, 1, 2), mes, Decimal(valor) if valor else None, curso, "01001000", "X", "SP", "B", False, None, None, ts)
+def fact(i, cpf="***.917.365-**", mes="2024-01", valor="10.00", ts=T0, curso="c"):
+    return (i, cpf, date(2024, 1, 2), mes, Decimal(valor) if valor else None, curso, "69305120", "X", "SP", "B", False, None, None, ts)
 
 
 def facts(spark, rows):
@@ -90,10 +90,10 @@ def test_nan_to_null(spark):
 def test_audit_order_and_mask_pattern(spark):
     ok = facts(spark, [fact("T1"), fact("T2", cpf=None)])
     assert Q.audit_facts(ok)["status"] == "ok"
-    dup = facts(spark, [fact("T1"), fact("T1"), fact("T2", cpf="123.456.789-09")])
+    dup = facts(spark, [fact("T1"), fact("T1"), fact("T2", cpf="482.917.365-00")])
     with pytest.raises(Q.AuditError, match="duplicate_ids"):
         Q.audit_facts(dup)
-    unmasked = facts(spark, [fact("T1", cpf="***.456.789-**\n"), fact("T2", cpf="x***.456.789-**")])
+    unmasked = facts(spark, [fact("T1", cpf="***.917.365-**\n"), fact("T2", cpf="x***.917.365-**")])
     findings = Q.audit_facts(unmasked, raise_on_failure=False)
     assert (findings["status"], findings["cpfs_nao_mascarados"]) == ("unmasked_cpf", 2)
     named = facts(spark, [fact("T1")]).withColumn("nome_aluno", F.lit("n"))

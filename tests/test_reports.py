@@ -52,6 +52,6 @@ def test_refresh_costs(spark, small_dir):
 
 def test_pseudonym_is_an_hmac(spark):
     # A made-up CPF.
-    cpf = "123.456.789-09"
+    cpf = "482.917.365-00"
     got = spark.createDataFrame([(cpf,)], "c string").select(RP.pseudonym("c", "key")).first()[0]
     assert got == hmac.new(b"key", cpf.encode(), hashlib.sha256).hexdigest()

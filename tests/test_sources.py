@@ -40,10 +40,10 @@ def test_delimited_exports(spark, scratch):
     # Latin-1 accents, a null token, a short line and a line with an extra field.
     text = (
         "id_transacao;cpf_aluno;nome_aluno;data_transacao;valor_brl;plano_adquirido;cep_cobranca\n"
-        'T1;123;"João ""JJ"" Silva; Jr";15/01/2024;"R$ 1,00";"Ciência\nDados";01001-000\n'
-        "T2;NA;Maria;16/01/2024;2,00;Python;01001000\n"
+        'T1;123;"João ""JJ"" Silva; Jr";15/01/2024;"R$ 1,00";"Ciência\nDados";69305-120\n'
+        "T2;NA;Maria;16/01/2024;2,00;Python;69305120\n"
         "T3;456;Ana;17/01/2024\n"
-        "T4;789;Bia;18/01/2024;3,00;SQL;01001000;extra\n"
+        "T4;789;Bia;18/01/2024;3,00;SQL;69305120;extra\n"
     )
     folder = os.path.join(scratch, "exports")
     os.makedirs(folder)
@@ -61,7 +61,7 @@ def test_delimited_exports(spark, scratch):
 def test_report_csv_round_trip(spark, scratch):
     ts = datetime(2026, 1, 1)  # naive: the session time zone is UTC
     rows = [
-        ("000000011222", "***.456.789-**", date(2024, 1, 1), "2024-01", Decimal("100.00"), 'Curso, "A"\nB', "01001000", None, "SP", "", True, None, Decimal("150.00"), ts),
+        ("000000011222", "***.917.365-**", date(2024, 1, 1), "2024-01", Decimal("100.00"), 'Curso, "A"\nB', "69305120", None, "SP", "", True, None, Decimal("150.00"), ts),
         ("T0001", None, date(2024, 1, 2), "2024-01", None, None, "00000007", "C", None, None, False, Decimal("1.50"), None, ts),
     ]
     df = spark.createDataFrame(rows, FACT_SCHEMA)

@@ -1,3 +1,4 @@
+import random
 from decimal import Decimal
 from datetime import date
 
@@ -12,24 +13,32 @@ def one_column(spark, values, fn):
     return [r[0] for r in df.select(fn(F.col("v"))).collect()]
 
 
-def test_cpf_standardization(spark):
-    # CPF numbers below are made up for the test.
-    values = ["12345678909", "1234567890", "11111111111", "123.456.789-09", " 123 456 789 09 ", "123456789", "123456789012", None, "CPF invalido", "١٢٣٤٥٦٧٨٩٠٩"]
-    assert one_column(spark, values, S.standardize_cpf) == [
-        "123.456.789-09", "012.345.678-90", "111.111.111-11", "123.456.789-09", "123.456.789-09", None, None, None, None, None,
-    ]
+def test_cpf_keeps_its_digits_however_typed(spark):
+    # CPF numbers are drawn at random for the test.
+    rng = random.Random(11)
+    digits = ["".join(rng.choices("0123456789", k=11)) for _ in range(60)]
+    typed = [lambda d: d, lambda d: f"{d[:3]}.{d[3:6]}.{d[6:9]}-{d[9:]}", lambda d: f"\t{d[:5]} / {d[5:]} ", lambda d: f"n. {d[:9]}-{d[9:]}"]
+    values = [typed[i % 4](d) for i, d in enumerate(digits)]
+    formatted = [f"{d[:3]}.{d[3:6]}.{d[6:9]}-{d[9:]}" for d in digits]
+    assert one_column(spark, values, S.standardize_cpf) == formatted
+    assert one_column(spark, values, S.mask_cpf) == [f"***.{d[3:6]}.{d[6:9]}-**" for d in digits]
 
 
-def test_cpf_mask(spark):
-    values = ["123.456.789-09", "123", "1234567890", "***.456.789-**", None]
-    assert one_column(spark, values, S.mask_cpf) == ["***.456.789-**", None, None, None, None]
+def test_cpf_of_another_length(spark):
+    # Ten digits have lost a leading zero; the mask doesn't restore it.
+    lengths = ["9" * n for n in range(14)]
+    assert one_column(spark, lengths, S.standardize_cpf) == [None] * 10 + ["099.999.999-99", "999.999.999-99", None, None]
+    assert one_column(spark, lengths, S.mask_cpf) == [None] * 11 + ["***.999.999-**", None, None]
+    other = [None, "sem numero", "\u0669" * 11, "***.702.118-**"]
+    assert one_column(spark, other, S.standardize_cpf) == one_column(spark, other, S.mask_cpf) == [None] * 4
 
 
-def test_postal_codes(spark):
-    values = ["01001-000", "1001000", "7", "123456789", "CEP 01.001-000", "", "abc", None]
-    assert one_column(spark, values, S.standardize_cep) == [
-        "01001000", "01001000", "00000007", "23456789", "01001000", None, None, None,
-    ]
+def test_postal_codes_are_the_last_eight_digits(spark):
+    rng = random.Random(12)
+    digits = ["".join(rng.choices("0123456789", k=1 + i % 11)) for i in range(66)]
+    values = [f" CEP {d[:2]}.{d[2:5]}-{d[5:]}" for d in digits]
+    assert one_column(spark, values, S.standardize_cep) == [("0" * 8 + d)[-8:] for d in digits]
+    assert one_column(spark, ["", "-", None, "sem cep"], S.standardize_cep) == [None] * 4
 
 
 def test_digits_are_ascii_only_and_never_null(spark):
@@ -37,16 +46,13 @@ def test_digits_are_ascii_only_and_never_null(spark):
 
 
 def test_dates(spark):
-    values = [
-        "15/01/2024", "2024-01-15", "2024/01/15", "15-01-2024", "5/1/2024", "02/03/2024", "15/01/2024 10:30",
-        "15.01.2024", "20240115", "01/15/2024", "2024-01-02 10:30:00", "2024-01-02T00:00:52", "  15/01/2024 ",
-        " 15/01/2024", "31/02/2024", "15/01/24", "sem data", "12024-01-15", None,
-    ]
-    d = date(2024, 1, 15)
-    assert one_column(spark, values, S.standardize_date) == [
-        d, d, d, d, date(2024, 1, 5), date(2024, 3, 2), d, d, d, d, date(2024, 1, 2), date(2024, 1, 2), d, d,
-        None, None, None, None, None,
-    ]
+    day = date(2023, 11, 27)
+    written = ["%d/%m/%Y", "%Y-%m-%d", "%Y/%m/%d", "%d-%m-%Y", "%d.%m.%Y", "%Y%m%d", "%m/%d/%Y", "%d/%m/%Y 08:05", "%Y-%m-%dT23:59:59", " %Y-%m-%d 00:00:00\u00a0"]
+    assert one_column(spark, [day.strftime(form) for form in written], S.standardize_date) == [day] * len(written)
+    # Day first where both orders are possible; single digits are enough.
+    assert one_column(spark, ["4/9/2025", "04/09/2025"], S.standardize_date) == [date(2025, 9, 4)] * 2
+    wrong = ["30/02/2023", "27/11/23", "ontem", "2023-11", "120231127", "", None]
+    assert one_column(spark, wrong, S.standardize_date) == [None] * len(wrong)
 
 
 def test_amounts(spark):
