@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -328,12 +328,13 @@ def run_key(unit: str) -> F.Column:
     return F.regexp_extract("arquivo", RUN_UNIT_PATTERNS[unit], 1)
 
 
-def planned_runs(ctx: RunContext, unit: str = "month") -> list[str]:
-    """Run keys in ascending order: each run takes the export files of one
-    ``unit`` (file, day, month or year). Only one row per run key reaches
-    the driver."""
-    keys = ctx.sales_lines.select(run_key(unit).alias("run")).distinct().orderBy("run")
-    return [r["run"] for r in keys.collect()]
+def planned_runs(lines: DataFrame, unit: str = "month") -> list[Row]:
+    """The runs of some sales lines in ascending order, each with the first and
+    last of its export files and their number. A run takes the files of one
+    ``unit`` (file, day, month or year). Only one row per run reaches the driver."""
+    files = lines.groupBy("arquivo").agg(run_key(unit).alias("run"))
+    runs = files.groupBy("run").agg(F.min("arquivo").alias("first"), F.max("arquivo").alias("last"), F.count("*").alias("files"))
+    return runs.orderBy("run").collect()
 
 
 @dataclass
@@ -357,23 +358,22 @@ def run_daily_batches(ctx: RunContext, unit: str = "month", stop_after: int | No
     (a planned stop)."""
     create_fact_table(ctx, ctx.given_facts_path())
     done = fact_store(ctx).read_done()
-    todo_lines = ctx.sales_lines if done is None else ctx.sales_lines.join(done, "arquivo", "left_anti")
-    todo = ctx.for_files(todo_lines.select("arquivo").distinct())
-    runs = planned_runs(todo, unit)
+    todo = ctx.sales_lines if done is None else ctx.sales_lines.join(done, "arquivo", "left_anti")
     results = []
     stage_engagement = not ctx.store("stage_engajamento").exists()
-    for i, run in enumerate(runs):
+    for i, run in enumerate(planned_runs(todo, unit)):
         if stop_after is not None and i >= stop_after:
             break
-        files = todo.sales_lines.select("arquivo").distinct().filter(run_key(unit) == F.lit(run))
-        run_ctx = ctx.for_files(files)
+        # The range lets the scan skip data of other runs.
+        lines = todo.filter(F.col("arquivo").between(run["first"], run["last"]) & (run_key(unit) == F.lit(run["run"])))
+        run_ctx = ctx.for_lines(lines)
         extract = extract_sources(run_ctx, stage_engagement=stage_engagement)
         stage_engagement = False
         transform = build_sales_report(run_ctx, extract)
-        load = load_facts(run_ctx, transform.report, handled=files)
+        load = load_facts(run_ctx, transform.report, handled=lines)
         audit = audit_step(load.facts)
-        results.append(DailyRun(run, files.count(), load.registros_carregados, audit))
-        log.info("run %s: %d lines, %d loaded, audit %s", run, extract.transacoes_extraidas, load.registros_carregados, audit["status"])
+        results.append(DailyRun(run["run"], run["files"], load.registros_carregados, audit))
+        log.info("run %s: %d lines, %d loaded, audit %s", run["run"], extract.transacoes_extraidas, load.registros_carregados, audit["status"])
     return results
 
 

@@ -161,7 +161,8 @@ _written: set[str] = set()
 class KeyedTable(VersionedTable):
     """A table that is kept as a complete version and the rows changed since.
 
-    Rows replace those with the same ``key`` and are otherwise new. Reading
+    Rows replace those with the same ``key``, a column or several, and are
+    otherwise new. Reading
     joins the changes to the complete version: while they are few, Spark sends
     them to where the table's rows are instead of moving the table. Rows of the
     complete version may repeat a key; changed rows may not. Columns are given
@@ -169,9 +170,9 @@ class KeyedTable(VersionedTable):
 
     _CHANGES, _ADOPTED = "-changes", "-adopted"
 
-    def __init__(self, spark: SparkSession, root: str, key: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, key: str | list[str], schema: T.StructType):
         super().__init__(spark, root)
-        self.key = key
+        self.key = [key] if isinstance(key, str) else key
         self.schema = schema
 
     def _conform(self, df: DataFrame) -> DataFrame:
@@ -213,9 +214,9 @@ class KeyedTable(VersionedTable):
         changes = self.spark.read.parquet(*[self._fs.qualified("data", name, "table") for name in names[1:]])
         newest = changes
         if len(names) > 2:
-            last = changes.groupBy(self.key).agg(F.max("_version").alias("_version"))
-            newest = changes.join(last, [self.key, "_version"], "left_semi")
-        return complete.join(changes.select(self.key), self.key, "left_anti").select(*complete.columns).unionByName(newest.select(*complete.columns))
+            last = changes.groupBy(*self.key).agg(F.max("_version").alias("_version"))
+            newest = changes.join(last, [*self.key, "_version"], "left_semi")
+        return complete.join(changes.select(*self.key), self.key, "left_anti").select(*complete.columns).unionByName(newest.select(*complete.columns))
 
     def read_done(self) -> DataFrame | None:
         """The finished inputs of the complete version and all changes since."""
