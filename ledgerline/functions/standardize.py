@@ -191,6 +191,12 @@ def standardize_amount(c: ColumnOrName) -> Column:
     return amount_from_text(amount_text(c))
 
 
+def is_amount(c: ColumnOrName) -> Column:
+    """True when a text is an amount that fits; never fails."""
+    t = amount_text(c)
+    return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("decimal(12,2)")).isNotNull()
+
+
 def coerce_metric(c: ColumnOrName, precision: int, scale: int = 2) -> Column:
     """Engagement metric text to decimal(precision, scale); text that is not a
     plain decimal number after trimming is null. No range check."""

@@ -158,19 +158,20 @@ def format_iso_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw content column: total lines, missing values (null or null
-    token) and present values whose standardization gives null. One pass."""
+    token) and present values that can't be used, amounts too large for the
+    fact table among them. One pass."""
     raw = tables.read_sales_lines(spark, data_dir)
-    standardizers = {
-        "cpf_aluno": S.standardize_cpf,
-        "data_transacao": S.standardize_date,
-        "valor_brl": S.standardize_amount,
-        "cep_cobranca": S.standardize_cep,
+    usable = {
+        "cpf_aluno": lambda v: S.standardize_cpf(v).isNotNull(),
+        "data_transacao": lambda v: S.standardize_date(v).isNotNull(),
+        "valor_brl": S.is_amount,
+        "cep_cobranca": lambda v: S.standardize_cep(v).isNotNull(),
     }
     aggs = [F.count("*").alias("total")]
     for c in RAW_SALES_COLUMNS:
         value = S.null_tokens_to_null(c)
         aggs.append(F.count_if(value.isNull()).alias(f"{c}__nulos"))
-        bad = value.isNotNull() & standardizers[c](value).isNull() if c in standardizers else F.lit(False)
+        bad = value.isNotNull() & ~usable[c](value) if c in usable else F.lit(False)
         aggs.append(F.count_if(bad).alias(f"{c}__invalidos"))
     counts = raw.agg(*aggs)
     stacked = ", ".join(f"'{c}', total, `{c}__nulos`, `{c}__invalidos`" for c in RAW_SALES_COLUMNS)

@@ -89,3 +89,7 @@ def test_null_tokens_exact_and_untrimmed(spark):
 def test_month_text_truncation(spark):
     values = ["2024-01-20", "01/2024", " 2024-01", "2024-01", "24", None]
     assert one_column(spark, values, S.truncate_month) == ["2024-01", "01/2024", " 2024-0", "2024-01", "24", None]
+
+
+def test_amounts_too_large_are_told_without_failing(spark):
+    assert one_column(spark, ["1e30", "R$ 9.999.999.999,99", "10000000000", "x", None], S.is_amount) == [False, True, False, False, False]
