@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -30,6 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.text import SHINGLE_WORDS, mix, slices, windows, word_hashes
+from ledgerline.llm.work import kept
 
 SIMILARITY = 0.8
 RADIUS = 17
@@ -126,37 +128,44 @@ class ItemIndex:
                         found[text][self.ids[i]] = max(similarity, found[text].get(self.ids[i], 0))
 
 
-def _passes(items: DataFrame) -> Iterator[ItemIndex]:
-    """Indexes of a bounded number of items each, together all items."""
+def _passes(items: DataFrame) -> Iterator[tuple[ItemIndex, bool]]:
+    """Indexes of a bounded number of items each, together all items, and
+    whether it is the last one."""
     items = items.where("text IS NOT NULL").select("item_id", "text").distinct()
     passes = items.count() // ITEMS_PER_PASS + 1
+    place = F.pmod(F.when(F.col("item_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("item_id")), F.lit(passes))
     for k in range(passes):
-        rows = items.where(F.pmod(F.when(F.col("item_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("item_id")), F.lit(passes)) == k).collect()
-        yield ItemIndex([r.item_id for r in rows], [r.text for r in rows])
+        rows = items.where(place == k).collect()
+        yield ItemIndex([r.item_id for r in rows], [r.text for r in rows]), k == passes - 1
 
 
-def leaked_items(text: Column, items: DataFrame) -> Column:
-    """Array of (item_id, similarity) of the items found in a text column."""
+def _leaked_items(docs: DataFrame, index: ItemIndex) -> Column:
+    """Array of (item_id, similarity) of the index's items found in a text."""
+    shared = docs.sparkSession.sparkContext.broadcast(index)
 
-    def search(index: ItemIndex) -> Column:
-        shared = items.sparkSession.sparkContext.broadcast(index)
+    def find(texts: pd.Series) -> pd.Series:
+        texts = list(texts)
+        rows = [found for a, b in slices(texts) for found in shared.value.find(texts[a:b])]
+        return pd.Series([[{"item_id": None if unnamed else i, "similarity": s} for (unnamed, i), s in sorted(row.items())] for row in rows], dtype=object)
 
-        def find(texts: pd.Series) -> pd.Series:
-            texts = list(texts)
-            rows = [found for a, b in slices(texts) for found in shared.value.find(texts[a:b])]
-            return pd.Series([[{"item_id": None if unnamed else i, "similarity": s} for (unnamed, i), s in sorted(row.items())] for row in rows], dtype=object)
-
-        return F.pandas_udf(find, "array<struct<item_id: bigint, similarity: double>>")(text)
-
-    return F.concat(*[search(index) for index in _passes(items)])
+    return F.pandas_udf(find, "array<struct<item_id: bigint, similarity: double>>")(docs["text"])
 
 
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """One row per document row and item found in it: doc_id, item_id and the
-    similarity of the best window."""
-    return docs.select("doc_id", F.explode(leaked_items(docs["text"], items)).alias("leak")).select("doc_id", "leak.*")
+    similarity of the best window. A pass is written before the next one
+    begins, so that tasks hold the index of one pass only."""
+    found = []
+    for index, last in _passes(items):
+        leaks = docs.select("doc_id", F.explode(_leaked_items(docs, index)).alias("leak")).select("doc_id", "leak.*")
+        found.append(leaks if last else kept(leaks, "leaks"))
+    return reduce(DataFrame.union, found)
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no item, with all columns."""
-    return docs.where(F.size(leaked_items(docs["text"], items)) == 0)
+    """The rows of ``docs`` that hold no item, with all columns. Each pass
+    searches what the one before it left."""
+    for index, last in _passes(items):
+        docs = docs.where(F.size(_leaked_items(docs, index)) == 0)
+        docs = docs if last else kept(docs, "searched")
+    return docs
