@@ -210,7 +210,8 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One row of each class of near duplicates with all its columns: the one
     with the smallest id."""
     _, classes = _classes(docs)
-    chosen = classes.where("node = kept_node").select(F.col("node").alias("_node"), F.col("class_id").alias("_id"))
-    keyed = docs.withColumn("_node", _text_key(docs))
-    match = (keyed["_node"] == chosen["_node"]) & keyed["doc_id"].eqNullSafe(chosen["_id"])
-    return keyed.join(chosen, match, "left_semi").dropDuplicates(["_node", "doc_id"]).drop("_node")
+    chosen = classes.where("node = kept_node").select("node", F.col("class_id").alias("id"))
+    # Whole rows travel as one column, so that no name can clash.
+    rows = docs.select(_text_key(docs).alias("node"), docs["doc_id"].alias("id"), F.struct("*").alias("row"))
+    match = (rows["node"] == chosen["node"]) & rows["id"].eqNullSafe(chosen["id"])
+    return rows.join(chosen, match, "left_semi").dropDuplicates(["node", "id"]).select("row.*")
