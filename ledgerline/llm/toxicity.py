@@ -57,7 +57,7 @@ def swap_identities(text: str | None) -> str | None:
 def train(texts: list[str | None], marks: list[int], twin_penalty: float = TWIN_PENALTY) -> Model:
     """Fit on texts and their labels, with the twins of those that name a group."""
     twins = [swap_identities(t) for t in texts]
-    return fit(texts, marks, FEATURES, twins=twins, twin_penalty=twin_penalty, alpha=30.0, l1=1.0)
+    return fit(texts, marks, FEATURES, twins=twins, twin_penalty=twin_penalty, alpha=120.0, l1=1.0, epochs=10)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = MAX_TRAINING_TEXTS) -> Model:
