@@ -123,12 +123,14 @@ def held_out(id_col: str) -> F.Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, target: str, most: int) -> DataFrame:
-    """(text, label) of up to ``most`` labelled ids, the first in hash order,
-    without held-out ones. Only the chosen ids are sent to the scan of texts."""
+    """(doc_id, text, label) of up to ``most`` labelled ids, the first in hash
+    order, without held-out ones. Only the chosen ids are sent to the scan of
+    texts. An id that repeats gives one row, with its smallest label and text."""
     usable = labels.where(F.col("doc_id").isNotNull() & F.col(target).isNotNull() & ~held_out("doc_id"))
-    chosen = usable.select("doc_id", F.col(target).cast("int").alias("label")).distinct()
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(most)
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    chosen = usable.groupBy("doc_id").agg(F.min(F.col(target).cast("int")).alias("label"))
+    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return found.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
 
 
 def fit_in_task(sample: DataFrame, features: Features, train) -> Model:
@@ -139,7 +141,7 @@ def fit_in_task(sample: DataFrame, features: Features, train) -> Model:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = list(batches)
         if rows and len(rows := pd.concat(rows)):
-            rows = rows.sort_values(["doc_id", "label", "text"])
+            rows = rows.sort_values("doc_id")
             yield pd.DataFrame({"weights": [train(list(rows["text"]), list(rows["label"])).weights.tobytes()]})
 
     found = sample.repartition(1).mapInPandas(run, "weights binary").collect()

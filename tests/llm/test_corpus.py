@@ -4,13 +4,14 @@ credentials and personal data are made up for the tests."""
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, licenses, near_duplicates, personal_data, quality, token_files, toxicity, vector_join
+from ledgerline.llm import decontamination, licenses, linear, near_duplicates, personal_data, quality, token_files, toxicity, vector_join
 from ledgerline.llm import secrets as secret_scan
 from ledgerline.llm.components import components
 from ledgerline.llm.pieces import PieceCodec, encode_texts
@@ -197,6 +198,8 @@ def test_near_duplicates_equal_brute_force(spark, nothing):
     assert {r.doc_id: r.class_id for r in near_duplicates.group_near_duplicates(table).collect()} == dict(enumerate(group))
     kept = near_duplicates.drop_near_duplicates(table.union(table))
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group)) and kept.columns == table.columns
+    clashing = table.select("doc_id", "text", F.lit(1).alias("_node"), F.lit(2).alias("row"))
+    assert near_duplicates.drop_near_duplicates(clashing).columns == clashing.columns
     assert near_duplicates.group_near_duplicates(nothing).count() == 0
 
 
@@ -237,6 +240,17 @@ def test_benchmark_items_without_id(spark):
     assert [r.doc_id for r in decontamination.drop_leaks(texts, table).collect()] == [2]
 
 
+def test_benchmark_in_several_passes(spark, monkeypatch):
+    rng = random.Random(8)
+    items = [prose(rng, 30) for _ in range(7)]
+    table = spark.createDataFrame([(i if i < 5 else None, t) for i, t in enumerate(items)], "item_id long, text string")
+    texts = docs(spark, [" ".join(items), items[1], prose(rng, 30), items[6], None])
+    expected = sorted(map(str, decontamination.find_leaks(texts, table).collect()))
+    monkeypatch.setattr(decontamination, "ITEMS_PER_PASS", 2)
+    assert len(expected) == 9 and sorted(map(str, decontamination.find_leaks(texts, table).collect())) == expected
+    assert [r.doc_id for r in decontamination.drop_leaks(texts, table).collect()] == [2, 4]
+
+
 def test_pieces_round_trip_and_equal_whole_viterbi(spark):
     codec = PieceCodec(f"{TOKENIZERS}/piece_bpe_32k.model")
 
@@ -332,6 +346,15 @@ def test_classifiers_on_held_out_rows(spark, nothing):
         assert 0 <= score(docs(spark, [None]), fit(nothing, labels)).first().score <= 1
 
 
+def test_training_sample_has_one_row_per_id(spark):
+    table = spark.createDataFrame([(i % 3 * 3, f"text {i}") for i in range(60)] + [(None, "x")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, label) for i in (0, 3, 6) for label in (1, 0, 1)] + [(None, 1)], "doc_id long, quality int")
+    usable = [i for i in (0, 3, 6) if zlib.crc32(str(i).encode()) % 3 != 1]
+    rows = linear.labelled_sample(table, labels, "quality", 10).collect()
+    assert sorted((r.doc_id, r.label, r.text) for r in rows) == [(i, 0, f"text {i // 3}") for i in usable]
+    assert linear.labelled_sample(table, labels, "quality", 1).count() == 1
+
+
 def test_twins_keep_neutral_mentions_harmless():
     # Made-up training texts in which insults mostly come with one group.
     rng = random.Random(9)
