@@ -98,6 +98,14 @@ def loadable_rows(report: DataFrame) -> DataFrame:
     return report.join(files_with_repeated_ids(report), "arquivo", "left_anti")
 
 
+def without_newer_content(batch: DataFrame, target: DataFrame) -> DataFrame:
+    """The batch rows whose id the target doesn't already have from the same
+    export file (arquivo) or a newer one."""
+    loaded = target.select("id_transacao", F.col("arquivo").alias("_loaded")).filter("_loaded IS NOT NULL")
+    newer = (batch["id_transacao"] == loaded["id_transacao"]) & (loaded["_loaded"] >= batch["arquivo"])
+    return batch.join(loaded, newer, "left_anti")
+
+
 def apply_files_in_order(target: DataFrame, report: DataFrame) -> DataFrame:
     """The fact table after upserting each file's report rows, file by file
     in ascending ``arquivo`` order, computed in one pass.

@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -235,7 +235,9 @@ def read_report(ctx: RunContext) -> DataFrame | None:
 
 
 def fact_store(ctx: RunContext) -> KeyedTable:
-    return KeyedTable(ctx.spark, ctx.path("fato_vendas"), "id_transacao", FACT_SCHEMA)
+    """The fact table. Its rows note the export file that they come from."""
+    source = T.StructType([T.StructField("arquivo", T.StringType())])
+    return KeyedTable(ctx.spark, ctx.path("fato_vendas"), "id_transacao", FACT_SCHEMA, notes=source)
 
 
 def create_fact_table(ctx: RunContext, seed: str | None = None) -> DataFrame:
@@ -258,18 +260,24 @@ class LoadResult:
     version: int
 
 
-def load_facts(ctx: RunContext, report: DataFrame, seed: str | None = None, handled: DataFrame | None = None) -> LoadResult:
+def load_facts(ctx: RunContext, report: DataFrame, seed: str | None = None, handled: DataFrame | None = None, late: bool = False) -> LoadResult:
     """Upsert each file's report rows into the fact table, in ascending
     file order. Only these rows are written, as one set of changes, together
     with the files that are now finished: those of ``handled``, which may hold
     rejected ones, or else of the report. Files with a repeated id load nothing;
-    values are conformed to the fact types first (overflow fails the load)."""
+    values are conformed to the fact types first (overflow fails the load).
+
+    Files that come ``late``, after newer ones, replace only what no file as new
+    as they are has loaded."""
     store = fact_store(ctx)
     create_fact_table(ctx, seed)
     conformed = M.conform_types(report, keep=["arquivo"])
     loadable = M.loadable_rows(conformed)
     files = (conformed if handled is None else handled).select("arquivo").distinct()
-    version = store.publish_changes(M.latest_row_per_id(loadable, ["arquivo"]), done=files)
+    rows = M.latest_row_per_id(loadable, ["arquivo"])
+    if late:
+        rows = M.without_newer_content(rows, store.read(notes=True))
+    version = store.publish_changes(rows, done=files)
     return LoadResult(store.read(), loadable.count(), version)
 
 
@@ -377,5 +385,17 @@ def run_daily_batches(ctx: RunContext, unit: str = "month", stop_after: int | No
     return results
 
 
+def load_missed_files(ctx: RunContext, missed: Column) -> dict:
+    """Load the export files that the condition ``missed`` on arquivo picks, after
+    newer ones may have been loaded, and audit the table. No other file is read
+    again. The table becomes what loading all files in order would have made it."""
+    found = ctx.sales_lines.filter(missed)
+    span = found.agg(F.min("arquivo").alias("first"), F.max("arquivo").alias("last")).first()
+    # The range lets the scan skip data of other files.
+    lines = found.filter(F.col("arquivo").between(span["first"], span["last"]))
+    run = ctx.for_lines(lines)
+    return audit_step(load_facts(run, build_sales_report(run).report, handled=lines, late=True).facts)
+
+
 def final_facts(ctx: RunContext) -> DataFrame:
     return fact_store(ctx).read()

@@ -280,6 +280,12 @@ SELECT * EXCLUDE (conhecido, horas, percentual) REPLACE (
        THEN TIMESTAMPTZ '2026-01-01 00:00:00+00' ELSE data_processamento_utc END AS data_processamento_utc)
 FROM joined"""
 
+FACT_SOURCE_FILES_SQL = f"""WITH {_SALES_CTES},
+repeated AS (SELECT arquivo FROM clean GROUP BY arquivo, id_transacao HAVING count(*) > 1),
+loaded AS (SELECT id_transacao, max(arquivo) AS arquivo FROM clean WHERE arquivo NOT IN (SELECT arquivo FROM repeated) GROUP BY 1)
+SELECT id_transacao, arquivo FROM loaded
+UNION ALL SELECT id_transacao, NULL FROM fato_vendas WHERE id_transacao NOT IN (SELECT id_transacao FROM loaded)"""
+
 ORACLE_SQL = {
     "count_facts": FACT_ROW_COUNT_SQL,
     "find_duplicate_keys": REPEATED_FACT_IDS_SQL,

@@ -69,15 +69,28 @@ def refresh_fact_engagement(spark: SparkSession, data_dir: str, instant: datetim
     """Bring the engagement of stored facts up to date without loading their
     sales again. Only the rows of ids that change are written."""
     ctx = RunContext(spark, data_dir, instant=instant)
-    facts = PL.create_fact_table(ctx, ctx.given_facts_path())
+    PL.create_fact_table(ctx, ctx.given_facts_path())
+    store = PL.fact_store(ctx)
+    facts = store.read(notes=True)
     rows = with_current_engagement(facts, _latest_sales(ctx), ctx.clean_engagement, ctx.instant)
     # Changed rows replace all rows of their id, so these go together.
     together = rows.withColumn("mudou", F.max("mudou").over(Window.partitionBy("id_transacao")))
-    store = PL.fact_store(ctx)
-    store.publish_changes(together.filter("mudou").select(*FACT_COLUMNS))
+    store.publish_changes(together.filter("mudou"))
     return store.read()
 
 
+def backfill_missed_days(spark: SparkSession, data_dir: str, first: str = "2024-03-01", last: str = "2024-03-31") -> DataFrame:
+    """Load the export files of some days, both included, after all others are
+    in the fact table. Returns the table with the file that each row comes from;
+    rows that no file loaded have none."""
+    ctx = RunContext(spark, data_dir)
+    missed = F.coalesce(export_date("arquivo").between(F.to_date(F.lit(first)), F.to_date(F.lit(last))), F.lit(False))
+    others = ctx.for_lines(ctx.sales_lines.filter(~missed))
+    PL.load_facts(others, PL.build_sales_report(others).report, seed=ctx.given_facts_path())
+    PL.load_missed_files(ctx, missed)
+    return PL.fact_store(ctx).read(notes=True)
+
+
 def fact_versions_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per loaded export file: the table's rows after it and how many of its ids
     were new, changed or the same. The history outlives compaction."""

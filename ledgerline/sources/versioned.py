@@ -166,17 +166,24 @@ class KeyedTable(VersionedTable):
     joins the changes to the complete version: while they are few, Spark sends
     them to where the table's rows are instead of moving the table. Rows of the
     complete version may repeat a key; changed rows may not. Columns are given
-    the names, order and types of ``schema``."""
+    the names, order and types of ``schema``.
+
+    ``notes`` are further columns that changed rows may bring along, such as where
+    they come from. They are stored and compacted with the rows, read only on
+    request, and null where nobody gave them."""
 
     _CHANGES, _ADOPTED = "-changes", "-adopted"
 
-    def __init__(self, spark: SparkSession, root: str, key: str | list[str], schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, key: str | list[str], schema: T.StructType, notes: T.StructType | None = None):
         super().__init__(spark, root)
         self.key = [key] if isinstance(key, str) else key
         self.schema = schema
+        self.notes = notes or T.StructType([])
 
     def _conform(self, df: DataFrame) -> DataFrame:
-        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
+        """The table's columns, then the notes."""
+        value = lambda f: F.col(f.name) if f.name in df.columns or f.name not in self.notes.names else F.lit(None)
+        return df.select(*[value(f).cast(f.dataType).alias(f.name) for f in [*self.schema.fields, *self.notes.fields]])
 
     def _state(self, version: int | None = None) -> list[str]:
         """The last complete version up to ``version`` and the changes since."""
@@ -202,21 +209,23 @@ class KeyedTable(VersionedTable):
         folder = self._new_folder(version) + self._CHANGES
         return self._write_version(version, folder, self._conform(rows).withColumn("_version", F.lit(version)), done)
 
-    def read(self, reader: Callable[[str], DataFrame] | None = None, version: int | None = None) -> DataFrame | None:
-        """The table as of ``version``, by default the newest one."""
+    def read(self, reader: Callable[[str], DataFrame] | None = None, version: int | None = None, notes: bool = False) -> DataFrame | None:
+        """The table as of ``version``, by default the newest one, with its
+        ``notes`` if wanted."""
         names = self._state(version)
         if not names:
             return None
         first = self._fs.read_text("_commits", names[0]) if names[0].endswith(self._ADOPTED) else self._fs.qualified("data", names[0], "table")
         complete = self._conform((reader or self.spark.read.parquet)(first))
+        columns = [*self.schema.names, *(self.notes.names if notes else [])]
         if len(names) == 1:
-            return complete
+            return complete.select(*columns)
         changes = self.spark.read.parquet(*[self._fs.qualified("data", name, "table") for name in names[1:]])
         newest = changes
         if len(names) > 2:
             last = changes.groupBy(*self.key).agg(F.max("_version").alias("_version"))
             newest = changes.join(last, [*self.key, "_version"], "left_semi")
-        return complete.join(changes.select(*self.key), self.key, "left_anti").select(*complete.columns).unionByName(newest.select(*complete.columns))
+        return complete.join(changes.select(*self.key), self.key, "left_anti").select(*columns).unionByName(newest.select(*columns))
 
     def read_done(self) -> DataFrame | None:
         """The finished inputs of the complete version and all changes since."""
@@ -231,7 +240,7 @@ class KeyedTable(VersionedTable):
         Only folders that this process wrote are removed. Returns the others that
         are superseded, written by earlier runs, for their owner to remove."""
         if len(self._state()) > 1:
-            self.publish(self.read(), done=self.read_done())
+            self.publish(self.read(notes=True), done=self.read_done())
         versions = [number for number, _ in self._commits()]
         needed = set(self._state(versions[-1 - keep] if len(versions) > keep else versions[0])) if versions else set()
         oldest = min(needed, default="")

@@ -5,12 +5,15 @@ import hmac
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.operators import quality as Q
+from ledgerline.plans import pipeline as PL
 from ledgerline.plans import queries
 from ledgerline.plans import reference_sql as R
 from ledgerline.plans import reports as RP
 from ledgerline.plans.compare import differences
+from ledgerline.plans.context import RunContext
 
 CASES = [
     (RP.engagement_retention_by_cohort, R.COHORT_RETENTION_SQL),
@@ -55,3 +58,24 @@ def test_pseudonym_is_an_hmac(spark):
     cpf = "482.917.365-00"
     got = spark.createDataFrame([(cpf,)], "c string").select(RP.pseudonym("c", "key")).first()[0]
     assert got == hmac.new(b"key", cpf.encode(), hashlib.sha256).hexdigest()
+
+
+@pytest.mark.parametrize("folder,days", [("sf0.001", ("2024-03-01", "2024-03-31")), ("odd", ("2000-01-01", "2024-06-30"))])
+def test_missed_days_are_loaded_as_if_in_order(spark, data_root, folder, days):
+    data_dir = os.path.join(data_root, folder)
+    table = RP.backfill_missed_days(spark, data_dir, *days)
+    assert differences(table, data_dir, R.FACT_SOURCE_FILES_SQL) == []
+    expected = queries.load_facts(spark, data_dir)
+    assert table.drop("arquivo").exceptAll(expected).count() == expected.exceptAll(table.drop("arquivo")).count() == 0
+
+
+def test_backfill_again_changes_nothing(spark, small_dir):
+    ctx = RunContext(spark, small_dir)
+    PL.load_facts(ctx, PL.build_sales_report(ctx).report, seed=ctx.given_facts_path())
+    store = PL.fact_store(ctx)
+    before = store.read(notes=True)
+    PL.load_missed_files(ctx, F.col("arquivo") < "transacoes_202406")
+    assert store.read(notes=True).exceptAll(before).count() == before.exceptAll(store.read(notes=True)).count() == 0
+    PL.load_missed_files(ctx, F.lit(False))
+    store.compact()
+    assert store.read(notes=True).filter("arquivo IS NOT NULL").count() > 0
