@@ -55,6 +55,16 @@ SENTENCES = {
     "cc_by_nd": f"{_CC}{_ND}",
     "cc_by": rf"{_CC}\b",
     "cc_zero": rf"{_UNDER}(?:creative commons )?(?:cc0|cc zero|zero)\b",
+    "isc_license": rf"{_UNDER}isc\b",
+    "isc_grant": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted",
+    "zlib_license": rf"{_UNDER}zlib\b",
+    "zlib_grant": "permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and redistribute it freely",
+    "boost_license": rf"{_UNDER}(?:boost software licen[sc]e|bsl 1)\b",
+    "boost_grant": "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license",
+    "epl_terms": rf"{_UNDER}(?:eclipse public licen[sc]e|epl)\b",
+    "eupl_terms": rf"{_UNDER}(?:european union public licen[sc]e|eupl)\b",
+    "unlicense_terms": rf"{_UNDER}unlicen[sc]e\b",
+    "unlicense_release": "this is free and unencumbered software released into the public domain",
     "all_rights": "allrightsreserved",
 }
 
@@ -87,6 +97,16 @@ RULES = (
     ("cc-by-nc-sa", ("cc_by_nc_sa",)),
     ("cc-by-nc-nd", ("cc_by_nc_nd",)),
     ("cc0", ("cc_zero",)),
+    ("isc", ("isc_grant",)),
+    ("isc", ("isc_license",)),
+    ("zlib", ("zlib_grant",)),
+    ("zlib", ("zlib_license",)),
+    ("boost", ("boost_grant",)),
+    ("boost", ("boost_license",)),
+    ("epl", ("epl_terms",)),
+    ("eupl", ("eupl_terms",)),
+    ("unlicense", ("unlicense_release",)),
+    ("unlicense", ("unlicense_terms",)),
     ("proprietary", ("all_rights",)),
 )
 
@@ -95,7 +115,11 @@ RULES = (
 RULES = tuple((name, ids) for name, rule in RULES for ids in ([("all_rights", *rule), rule] if len(rule) > 1 else [rule]))
 
 # Only texts with one of these words can hold a known sentence.
-_CUE = r"(?i)licen[sc]|permission|redistribut|reserved|(?:released|distributed|published|provided|offered|available)\W+under|(?:governed|covered)\W+by|subject\W+to"
+_CUE = r"(?i)licen[sc]|permission|unencumbered|redistribut|reserved|(?:released|distributed|published|provided|offered|available)\W+under|(?:governed|covered)\W+by|subject\W+to"
+# A field named licence states one, and so does each side of a choice of two.
+_FIELD = r"(?i)\blicen[sc]e[\"']?[ \t]{0,8}[:=][ \t]{0,8}[\"'(]{0,2}(?=[a-z])"
+_NAMES = r"(?:MIT|Apache|BSD|[AL]?GPL|MPL|ISC|Zlib|BSL|EPL|EUPL|CC0|Unlicense)"
+_CHOICE = rf"(?<=\b{_NAMES}[-A-Za-z0-9.+]{{0,20}}) (?:OR|AND) (?={_NAMES}\b)"
 # This one is too short to be looked for inside other sentences; it stands alone
 # or ends a copyright line.
 _GAP = r"[^\p{L}0-9]{1,20}"
@@ -105,7 +129,8 @@ _RESERVED = rf"(^|\n|[.!?:;]\s|(?:copyright|\(c\)|©)[^\n]{{0,200}}?[^\p{{L}}0-9
 def normalised(text: Column) -> Column:
     """Lower case, with anything but letters and digits as single spaces. This
     also drops the marks of comments; some are words at the start of a line."""
-    marked = F.regexp_replace(F.lower(text), _RESERVED, "$1$2 allrightsreserved ")
+    stated = F.regexp_replace(F.regexp_replace(text, _FIELD, " licensed under "), _CHOICE, " licensed under ")
+    marked = F.regexp_replace(F.lower(stated), _RESERVED, "$1$2 allrightsreserved ")
     return F.regexp_replace(marked, r"[^\p{L}0-9]+(?:(?<=\n[ \t]{0,20})(?:rem|dnl)\b[^\p{L}0-9]*)?", " ")
 
 

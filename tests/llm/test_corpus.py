@@ -175,6 +175,25 @@ def test_published_licence_notices(spark):
     assert [r.licenses for r in rows] == [names for _, names in cases]
 
 
+def test_short_and_less_common_licence_statements(spark):
+    cases = {
+        "name: demo\nLicense: MIT\nauthor: nobody": ["mit"],
+        '{"license": "(MIT OR Apache-2.0)", "name": "demo"}': ["apache", "mit"],
+        "// SPDX-License-Identifier: GPL-2.0-only OR BSD-3-Clause OR MIT": ["gpl", "mit", "bsd"],
+        "Licensed under the ISC license.": ["isc"],
+        "# Permission to use, copy, modify, and/or distribute this software for any\n# purpose with or without fee is hereby granted, provided that": ["isc"],
+        "Permission is granted to anyone to use this software for any purpose,\nincluding commercial applications, and to alter it and redistribute it\nfreely, subject to the following restrictions:": ["zlib"],
+        "Distributed under the Boost Software License, Version 1.0.": ["boost"],
+        "made available under the terms of the Eclipse Public License 2.0": ["epl"],
+        "Licensed under the EUPL, Version 1.2 or later": ["eupl"],
+        "This is free and unencumbered software released into the public domain.": ["unlicense"],
+        "The license: see below. MIT OR home, he asked. Students of MIT AND others": [],
+        "A driving license: please bring it. Apache helicopters": [],
+    }
+    found = licenses.find_licenses(docs(spark, list(cases))).orderBy("doc_id").collect()
+    assert {text: r.licenses for text, r in zip(cases, found)} == cases
+
+
 def test_near_duplicates_equal_brute_force(spark, nothing):
     rng = random.Random(4)
     texts = [None, "", "  ", "short one", "Short, one!"]
