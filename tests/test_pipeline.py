@@ -36,6 +36,14 @@ def test_rerun_changes_nothing(spark, small_dir):
     assert row["linhas"] > 0 and row["diferencas"] == 0 and row["diferencas_sem_carimbo"] == 0
 
 
+def test_engagement_stream_reads_a_table_of_several_files(spark, small_dir, scratch):
+    records = spark.read.parquet(os.path.join(small_dir, "engajamento.parquet"))
+    records.repartition(3).write.parquet(os.path.join(scratch, "engajamento.parquet"))
+    streamed = ST.stream_engagement_latest(spark, scratch)
+    batch = Q.clean_engagement(spark, small_dir)
+    assert sorted(tuple(r) for r in streamed.collect()) == sorted(tuple(r) for r in batch.select(*streamed.columns).collect())
+
+
 def test_engagement_stream_equals_batch(spark, small_dir, scratch):
     streamed = ST.stream_engagement_latest(spark, small_dir, root=os.path.join(scratch, "s"))
     batch = Q.clean_engagement(spark, small_dir)
