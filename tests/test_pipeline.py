@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from ledgerline.plans import pipeline as PL
 from ledgerline.plans import queries as Q
 from ledgerline.plans.context import RunContext
@@ -51,3 +53,18 @@ def test_engagement_stream_equals_batch(spark, small_dir, scratch):
     # A restart from the same checkpoint finds nothing new and changes nothing.
     again = ST.stream_engagement_latest(spark, small_dir, root=os.path.join(scratch, "s"))
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in streamed.collect())
+
+
+def test_daily_sales_stream_reads_every_line_once(spark, small_dir, scratch):
+    lines = spark.read.parquet(os.path.join(small_dir, "transacoes.parquet"))
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(value):
+        read.add(1)
+        return value
+
+    stream = spark.readStream.schema(lines.schema).option("pathGlobFilter", "transacoes.parquet").parquet(small_dir)
+    stream = stream.withColumn("valor_brl", F.udf(counted, "string").asNondeterministic()("valor_brl"))
+    ST.daily_sales_stream(stream, os.path.join(scratch, "s")).awaitTermination()
+    assert ST.daily_sales_result(spark, os.path.join(scratch, "s")).count() > 0
+    assert read.value == lines.count()
