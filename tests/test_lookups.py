@@ -160,3 +160,17 @@ def test_refresh_by_fetch_asks_for_missing_keys_once(spark, small_dir, scratch):
         assert len(source.readlines()) == requests.count()
     assert {tuple(r) for r in ctx.saved_addresses().collect() if r.cep in odd} == {(odd[0], "X", "SP", None), (odd[1], None, None, None)}
     assert PL.refresh_lookups_by_fetch(ctx, sales, failing, failing, backoff_seconds=0).count() == 0
+
+
+def test_both_lookups_are_refreshed_from_one_scan(spark, small_dir):
+    ctx = RunContext(spark, small_dir)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(value):
+        read.add(1)
+        return value
+
+    sales = ctx.clean_sales.select("data_transacao", F.udf(counted, "string").asNondeterministic()("cep_cobranca").alias("cep_cobranca"))
+    lookups = PL.refresh_lookups(ctx, sales)
+    assert lookups.addresses.count() > 0 and lookups.holidays.count() > 0
+    assert read.value == sales.count()
