@@ -128,3 +128,12 @@ def test_change_counts(spark):
     batch = facts(spark, [fact("T1"), fact("T3")])
     row = M.upsert_change_counts(target, batch).collect()[0]
     assert tuple(row) == (1, 1, 2, 1, 3)
+
+
+def test_latest_row_per_id_sorts_after_the_shuffle_only(spark):
+    batch = spark.createDataFrame([("a", "f1", 1), ("a", "f2", 2), ("b", "f1", 3)], "id_transacao string, arquivo string, n int")
+    latest = M.latest_row_per_id(batch, ["arquivo"])
+    assert sorted(map(tuple, latest.select("id_transacao", "n").collect())) == [("a", 2), ("b", 3)]
+    plan = latest._jdf.queryExecution().sparkPlan().toString()
+    before_shuffle = plan.partition("Exchange")[2]
+    assert before_shuffle and "SortAggregate" not in before_shuffle
