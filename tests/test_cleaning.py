@@ -122,3 +122,11 @@ def test_record_members_keep_their_literals(spark):
     read = [None if r["registro_invalido"] else (r["horas_assistidas"], r["cpf_aluno"]) for r in found]
     assert read == [*cases.values(), None]
     assert all(r["cpf_aluno"] is None for r in found if r["registro_invalido"])
+
+
+def test_newest_record_is_kept_without_sorting(spark):
+    rows = [("a", 1, Decimal("1.00"), None), ("a", 2, None, Decimal("5.00")), ("b", 1, None, None)]
+    df = spark.createDataFrame(rows, "k string, seq bigint, h decimal(10,2), p decimal(5,2)")
+    kept = C.keep_last(df, ["k"], "seq")
+    assert sorted(map(tuple, kept.collect())) == [("a", 2, None, Decimal("5.00")), ("b", 1, None, None)]
+    assert "Sort" not in kept._jdf.queryExecution().executedPlan().toString()
