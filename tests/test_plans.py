@@ -34,3 +34,12 @@ def test_reject_side_reads_only_key_columns(spark, small_dir):
 def test_fact_queries_prune_columns(spark, small_dir):
     text = plan_text(Q.list_unmasked(spark, small_dir))
     assert re.search(r"FileScan parquet \[cpf_aluno#\d+\]", text)
+
+
+def test_frames_are_compared_with_one_shuffle(spark):
+    one = spark.createDataFrame([("a", 1), ("a", 1), ("b", None)], "id string, n int")
+    other = spark.createDataFrame([("a", 1), ("b", None), ("c", 2)], "id string, n int")
+    counted = Q._counted_together([one, other], ["id"])
+    assert sorted(tuple(r) for r in counted.filter("_n0 != _n1").collect()) == [("a", 1, 2, 1), ("c", 2, 0, 1)]
+    again = counted.groupBy("id").agg({"_n0": "sum"})
+    assert again._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0].count("Exchange") == 1
