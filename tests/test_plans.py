@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from ledgerline.operators import cleaning as C
 from ledgerline.plans import queries as Q
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
@@ -43,3 +44,21 @@ def test_frames_are_compared_with_one_shuffle(spark):
     assert sorted(tuple(r) for r in counted.filter("_n0 != _n1").collect()) == [("a", 1, 2, 1), ("c", 2, 0, 1)]
     again = counted.groupBy("id").agg({"_n0": "sum"})
     assert again._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0].count("Exchange") == 1
+
+
+@pytest.fixture()
+def large_tables(spark):
+    """Joins are planned as for tables too large to broadcast."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_lines_stay_in_place_when_files_are_rejected(spark, large_tables):
+    columns = [*C.CLEAN_SALES_COLUMNS, "invalida"]
+    lines = spark.createDataFrame([(*"a1", *["x"] * 9, False), (*"b1", *["x"] * 9, True), (*"b2", *["x"] * 9, False)], ", ".join(f"{c} string" for c in columns[:-1]) + ", invalida boolean")
+    accepted = C.accepted_lines(lines)
+    assert "SortMergeJoin" not in plan_text(accepted)
+    assert [r["arquivo"] for r in accepted.collect()] == ["a"]
