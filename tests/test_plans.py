@@ -7,6 +7,7 @@ import pytest
 
 from ledgerline.operators import cleaning as C
 from ledgerline.plans import queries as Q
+from ledgerline.sources.delimited import read_delimited_exports
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
@@ -62,3 +63,11 @@ def test_lines_stay_in_place_when_files_are_rejected(spark, large_tables):
     accepted = C.accepted_lines(lines)
     assert "SortMergeJoin" not in plan_text(accepted)
     assert [r["arquivo"] for r in accepted.collect()] == ["a"]
+
+
+def test_lines_stay_in_place_when_numbered(spark, scratch, large_tables):
+    with open(f"{scratch}/a.csv", "w") as out:
+        out.write("id_transacao;cpf_aluno\nT1;1\nT2;2\n")
+    lines = read_delimited_exports(spark, scratch, ["id_transacao", "cpf_aluno"])
+    assert "SortMergeJoin" not in plan_text(lines)
+    assert sorted((r["linha"], r["id_transacao"]) for r in lines.collect()) == [(1, "T1"), (2, "T2")]
