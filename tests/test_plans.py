@@ -6,6 +6,7 @@ import re
 import pytest
 
 from ledgerline.operators import cleaning as C
+from ledgerline.operators import merge as M
 from ledgerline.plans import queries as Q
 from ledgerline.sources.delimited import read_delimited_exports
 
@@ -71,3 +72,10 @@ def test_lines_stay_in_place_when_numbered(spark, scratch, large_tables):
     lines = read_delimited_exports(spark, scratch, ["id_transacao", "cpf_aluno"])
     assert "SortMergeJoin" not in plan_text(lines)
     assert sorted((r["linha"], r["id_transacao"]) for r in lines.collect()) == [(1, "T1"), (2, "T2")]
+
+
+def test_rows_stay_in_place_when_files_repeat_ids(spark, large_tables):
+    report = spark.createDataFrame([("a", "T1"), ("b", "T1"), ("b", "T1"), ("b", "T2")], "arquivo string, id_transacao string")
+    loadable = M.loadable_rows(report)
+    assert "SortMergeJoin" not in plan_text(loadable)
+    assert [tuple(r) for r in loadable.collect()] == [("a", "T1")]
