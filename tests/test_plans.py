@@ -8,6 +8,7 @@ import pytest
 from ledgerline.operators import cleaning as C
 from ledgerline.operators import merge as M
 from ledgerline.plans import queries as Q
+from ledgerline.schemas import FACT_SCHEMA
 from ledgerline.sources.delimited import read_delimited_exports
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
@@ -79,3 +80,9 @@ def test_rows_stay_in_place_when_files_repeat_ids(spark, large_tables):
     loadable = M.loadable_rows(report)
     assert "SortMergeJoin" not in plan_text(loadable)
     assert [tuple(r) for r in loadable.collect()] == [("a", "T1")]
+
+
+def test_values_of_the_fact_types_are_not_rounded_again(spark):
+    conformed = M.conform_types(spark.createDataFrame([], FACT_SCHEMA))
+    assert conformed.schema.names == FACT_SCHEMA.names
+    assert "does not fit" not in conformed._jdf.queryExecution().analyzed().toString()
