@@ -8,6 +8,7 @@ from ledgerline.plans import pipeline as PL
 from ledgerline.plans import queries as Q
 from ledgerline.plans.context import RunContext
 from ledgerline.schemas import FACT_COLUMNS
+from ledgerline.sources import tables
 from ledgerline.streaming import jobs as ST
 
 
@@ -68,3 +69,19 @@ def test_daily_sales_stream_reads_every_line_once(spark, small_dir, scratch):
     ST.daily_sales_stream(stream, os.path.join(scratch, "s")).awaitTermination()
     assert ST.daily_sales_result(spark, os.path.join(scratch, "s")).count() > 0
     assert read.value == lines.count()
+
+
+def test_stage_comparison_cleans_each_line_twice_at_most(spark, small_dir, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(value):
+        read.add(1)
+        return value
+
+    lines = tables.read_sales_lines(spark, small_dir)
+    watched = lines.withColumn("cpf_aluno", F.udf(counted, "string").asNondeterministic()("cpf_aluno"))
+    monkeypatch.setattr(tables, "read_sales_lines", lambda *_: watched)
+    rows = {r["tabela"]: r for r in Q.stage_roundtrip(spark, small_dir).collect()}
+    assert rows["transacoes"]["iguais"] and rows["engajamento"]["iguais"]
+    # Once to write the lines, once to compare them.
+    assert read.value == 2 * lines.count()
