@@ -85,3 +85,19 @@ def test_stage_comparison_cleans_each_line_twice_at_most(spark, small_dir, monke
     assert rows["transacoes"]["iguais"] and rows["engajamento"]["iguais"]
     # Once to write the lines, once to compare them.
     assert read.value == 2 * lines.count()
+
+
+def test_load_looks_for_repeated_ids_once(spark, small_dir):
+    ctx = RunContext(spark, small_dir)
+    report = PL.build_sales_report(ctx).report
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(value):
+        read.add(1)
+        return value
+
+    watched = report.withColumn("id_transacao", F.udf(counted, "string").asNondeterministic()("id_transacao"))
+    load = PL.load_facts(ctx, watched, seed=ctx.given_facts_path())
+    assert 0 < load.registros_carregados <= report.count()
+    # Once to look for repeated ids, once to load the rows.
+    assert read.value <= 2 * report.count()
