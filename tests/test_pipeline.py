@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from ledgerline.operators import enrich as E
 from ledgerline.plans import pipeline as PL
 from ledgerline.plans import queries as Q
 from ledgerline.plans.context import RunContext
@@ -34,6 +35,12 @@ def test_daily_runs_equal_one_load_and_resume(spark, small_dir):
     assert multiset(resumed) == multiset(loaded)
 
 
+def test_only_engagement_of_the_sales_months_is_joined(spark):
+    engagement = spark.createDataFrame([("a", "2024-01"), ("b", "2024-02"), ("c", None)], "cpf_padronizado string, mes_referencia string")
+    sales = spark.createDataFrame([("2024-02",), ("2024-02",), ("2024-03",), (None,)], "mes_referencia string")
+    assert [r["cpf_padronizado"] for r in E.engagement_of_months(engagement, sales).collect()] == ["b"]
+
+
 def test_rerun_changes_nothing(spark, small_dir):
     row = Q.rerun_idempotence_check(spark, small_dir).collect()[0]
     assert row["linhas"] > 0 and row["diferencas"] == 0 and row["diferencas_sem_carimbo"] == 0
