@@ -87,7 +87,7 @@ def backfill_missed_days(spark: SparkSession, data_dir: str, first: str = "2024-
     missed = F.coalesce(export_date("arquivo").between(F.to_date(F.lit(first)), F.to_date(F.lit(last))), F.lit(False))
     others = ctx.for_lines(ctx.sales_lines.filter(~missed))
     PL.load_facts(others, PL.build_sales_report(others).report, seed=ctx.given_facts_path())
-    PL.load_missed_files(ctx, missed)
+    PL.load_missed_files(ctx, missed, stage_engagement=False)
     return PL.fact_store(ctx).read(notes=True)
 
 

@@ -79,3 +79,16 @@ def test_backfill_again_changes_nothing(spark, small_dir):
     PL.load_missed_files(ctx, F.lit(False))
     store.compact()
     assert store.read(notes=True).filter("arquivo IS NOT NULL").count() > 0
+
+
+def test_backfill_uses_the_staged_engagement(spark, small_dir, monkeypatch):
+    staged = []
+    load = PL.load_missed_files
+
+    def observed(ctx, missed, **options):
+        load(ctx, missed, **options)
+        staged.append(ctx.store("stage_engajamento").current_version())
+
+    monkeypatch.setattr(PL, "load_missed_files", observed)
+    RP.backfill_missed_days(spark, small_dir)
+    assert staged == [1]
