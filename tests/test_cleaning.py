@@ -130,3 +130,13 @@ def test_newest_record_is_kept_without_sorting(spark):
     kept = C.keep_last(df, ["k"], "seq")
     assert sorted(map(tuple, kept.collect())) == [("a", 2, None, Decimal("5.00")), ("b", 1, None, None)]
     assert "Sort" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
+def test_key_filter_does_not_standardize_again(spark):
+    # Made-up metrics with and without blanks around them.
+    record = '{"cpf_aluno": "482.917.365-00", "mes_referencia": "2024-01-09", "horas_assistidas": " 7.5 ", "percentual_conclusao": 40}'
+    records = spark.range(1).selectExpr("'e.json' AS arquivo", "id AS seq", f"'{record}' AS registro")
+    kept = C.drop_null_keys(C.standardize_engagement(C.engagement_fields(records)))
+    assert [tuple(r) for r in kept.collect()] == [(0, "482.917.365-00", "2024-01", Decimal("7.50"), Decimal("40.00"))]
+    filters = [line for line in kept._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in line]
+    assert filters and not any("regexp_replace" in line for line in filters)
