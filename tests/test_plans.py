@@ -6,6 +6,7 @@ import re
 import pytest
 
 from ledgerline.operators import cleaning as C
+from ledgerline.operators import enrich as E
 from ledgerline.operators import merge as M
 from ledgerline.plans import queries as Q
 from ledgerline.schemas import FACT_SCHEMA
@@ -86,3 +87,16 @@ def test_values_of_the_fact_types_are_not_rounded_again(spark):
     conformed = M.conform_types(spark.createDataFrame([], FACT_SCHEMA))
     assert conformed.schema.names == FACT_SCHEMA.names
     assert "does not fit" not in conformed._jdf.queryExecution().analyzed().toString()
+
+
+def test_texts_are_searched_once_per_row(spark):
+    sales = spark.createDataFrame([("123.456.789-01",)], "cpf_padronizado string").repartition(1)
+    masked = E.mask_taxpayer_ids(sales)
+    assert masked._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace") == 1
+    assert masked.first()["cpf_aluno"] == "***.456.789-**"
+    # A function applied to each item of an array runs outside generated code.
+    record = '{"cpf_aluno": 1234567890, "mes_referencia": "2024-01", "x": "-1, 2", "horas_assistidas": 1.50}'
+    records = spark.createDataFrame([("a.json", 1, record)], "arquivo string, seq bigint, registro string").repartition(1)
+    rows = C.standardize_engagement(C.engagement_fields(records))
+    assert "lambda" not in rows._jdf.queryExecution().optimizedPlan().toString()
+    assert (rows.first()["cpf_padronizado"], str(rows.first()["horas_assistidas"])) == ("012.345.678-90", "1.50")
