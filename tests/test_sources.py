@@ -71,3 +71,16 @@ def test_report_csv_round_trip(spark, scratch):
     # The text format has one spelling for empty and null: both read as null.
     expected = [tuple(None if v == "" else v for v in r) for r in rows]
     assert sorted(tuple(r) for r in back.collect()) == sorted(expected)
+
+
+def test_report_csv_writes_instants_in_utc(spark, scratch):
+    row = ("T1", None, date(2024, 1, 1), "2024-01", None, None, "69305120", None, None, None, False, None, None, datetime(2026, 1, 1, 3, 4, 5, 60))
+    df = spark.createDataFrame([row], FACT_SCHEMA)
+    path = os.path.join(scratch, "report_zone")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        write_report_csv(spark, df, path)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert spark.read.text(path).filter("value LIKE 'T1,%'").first()["value"].endswith(",2026-01-01T03:04:05.000060Z")
